@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import aliases as A, messages as M
-from ..sources.messages import read_messages
+from ..sources.messages import read_messages as scan_messages
 from ..sources.tables import table_path
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_messages(spark, table_path(folder, "spb_messages"))
+    return scan_messages(spark, table_path(folder, "spb_messages"))
 
 
-def read_messages_job(spark: SparkSession, folder: str) -> DataFrame:
+def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Landed messages with their fixed schema, every row unchanged."""
     return _messages(spark, folder)
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ..functions import paths, sparkplug
 from ..functions.text import py_strip
@@ -52,14 +55,26 @@ def parse_topics(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_chunks(messages: DataFrame, chunk_size: int = 10000) -> DataFrame:
+def decode_chunks(messages: DataFrame, chunk_size: int = 10000, keep: tuple = ()) -> DataFrame:
     """Decoded payloads, one row per message and chunk of at most ``chunk_size``
     metrics (a birth may declare a million metrics).  Every chunk row repeats the
-    message header; rejects have one row with ``ok`` false."""
+    message header and the ``keep`` columns; rejects have one row with ``ok`` false.
+
+    Carrying ``keep`` through the decoder (instead of joining back on msg_id)
+    keeps the plan a single narrow stage, which streaming queries need."""
+    keep = tuple(keep)
+    cols = messages.select("msg_id", "payload", *keep)
+    ddl = sparkplug.DECODED_DDL
+    schema = sparkplug.DECODED_T
+    if keep:
+        extra = StructType([cols.schema[k] for k in keep])
+        ddl = ddl + ", " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in extra.fields)
+        schema = pa.schema(list(sparkplug.DECODED_T) + list(to_arrow_schema(extra)))
+
     def run(batches):
-        return sparkplug.decode_batches(batches, chunk_size)
+        return sparkplug.decode_batches(batches, chunk_size, keep, schema)
 
-    return messages.select("msg_id", "payload").mapInArrow(run, sparkplug.DECODED_DDL)
+    return cols.mapInArrow(run, ddl)
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:

@@ -57,9 +57,12 @@ def build_alias_registry(metrics: DataFrame, prior: DataFrame | None = None) ->
     return reg.select(*SCOPE, "alias", "d.name", "d.datatype", "d.msg_id", "d.props")
 
 
-def resolve_aliases(metrics: DataFrame) -> DataFrame:
+def resolve_aliases(metrics: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Name every metric as the registry stood at its message.
 
+    ``prior`` is a registry from earlier messages (as built by
+    build_alias_registry); its entries count as defined before every message.
+
     Order: own non-empty name; '' when alias is 0 or unset; the device scope
     (message types starting with D); the node scope; else ``alias:{n}`` with
     ``miss`` true.  A birth's definitions count for its whole message.
@@ -71,6 +74,11 @@ def resolve_aliases(metrics: DataFrame) -> DataFrame:
     defs = definitions(metrics).select(
         *SCOPE, "alias", "msg_id", "pos", F.lit(0).alias("kind"), F.col("name").alias("def_name"),
         F.lit(None).cast("string").alias("lookup"))
+    if prior is not None:
+        defs = defs.unionByName(prior.select(
+            *SCOPE, F.col("alias").cast("decimal(20,0)").alias("alias"), F.lit(-(2 ** 63)).alias("msg_id"),
+            F.lit(-1).alias("pos"), F.lit(0).alias("kind"), F.col("name").alias("def_name"),
+            F.lit(None).cast("string").alias("lookup")))
     uses = base.filter("_needs")
     dev_uses = (uses.filter(F.col("msg_type").startswith("D") & F.col("device").isNotNull())
                 .select(*SCOPE, "alias", "msg_id", "pos", F.lit(1).alias("kind"),

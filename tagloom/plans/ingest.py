@@ -27,11 +27,12 @@ def inferred_datatype() -> F.Column:
             .when(k.isin("float", "double"), "double").otherwise("string"))
 
 
-def stages(messages: DataFrame):
-    """Decoded chunks (persisted), resolved metric rows and gated frames."""
+def stages(messages: DataFrame, prior_aliases: DataFrame | None = None):
+    """Decoded chunks (persisted), resolved metric rows and gated frames.
+    ``prior_aliases`` is the alias registry left by earlier messages."""
     parsed = M.parse_topics(messages).filter(F.col("reject_reason").isNull())
     dec = M.decode_chunks(parsed).persist()
-    resolved = A.resolve_aliases(A.topic_metrics(messages, dec))
+    resolved = A.resolve_aliases(A.topic_metrics(messages, dec), prior_aliases)
     gated = M.gate_frames(M.frames(messages, dec))
     return dec, resolved, gated
 
@@ -66,10 +67,12 @@ def live_properties(metrics: DataFrame) -> DataFrame:
     return typed.join(metrics.select("msg_id", "pos", "uns_path", "landed_at"), ["msg_id", "pos"])
 
 
-def ingest(messages: DataFrame, catalog: Catalog, out_dir: str, at=None, batch: str | None = None) -> Catalog:
-    """Run the ingest and write the updated catalog below ``out_dir``."""
+def ingest(messages: DataFrame, catalog: Catalog, out_dir: str, at=None, batch: str | None = None,
+           prior_aliases: DataFrame | None = None, mode: str = "errorifexists") -> Catalog:
+    """Run the ingest and write the updated catalog below ``out_dir``.
+    ``prior_aliases`` carries alias definitions of earlier messages."""
     batch = batch or uuid.uuid4().hex
-    dec, resolved, gated = stages(messages)
+    dec, resolved, gated = stages(messages, prior_aliases)
     frames = gated.filter("accepted")
     devices_in = frames.select("group_id", "edge", "device", "country", "business_unit", "plant",
                                F.col("device_path").alias("uns_path"), F.col("received_at").alias("landed_at"),
@@ -87,6 +90,6 @@ def ingest(messages: DataFrame, catalog: Catalog, out_dir: str, at=None, batch:
     versions = H.append_versions(catalog.metric_versions, version_diffs(pm, at)).drop("version_no")
     lineage = H.append_lineage(catalog.metric_path_lineage, H.renames(met), at=at)
     new = Catalog(dev_table, met_table, C.property_rows(pm), catalog.metric_versions.unionByName(versions),
-                  catalog.metric_path_lineage.unionByName(lineage)).write(out_dir)
+                  catalog.metric_path_lineage.unionByName(lineage)).write(out_dir, mode)
     dec.unpersist()
     return new

@@ -67,9 +67,9 @@ class Catalog:
     def tables(self) -> dict:
         return {t: getattr(self, t) for t in self.TABLES}
 
-    def write(self, folder: str) -> "Catalog":
+    def write(self, folder: str, mode: str = "errorifexists") -> "Catalog":
         """Write every table below ``folder`` and return the catalog read back."""
         spark = self.devices.sparkSession
         for name, df in self.tables().items():
-            df.write.mode("errorifexists").parquet(table_path(folder, name))
+            df.write.mode(mode).parquet(table_path(folder, name))
         return Catalog.read(spark, folder)

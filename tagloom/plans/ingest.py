@@ -16,7 +16,7 @@ from ..functions.tagid import tag_id_struct
 from ..functions.text import py_strip
 from ..operators import aliases as A, catalog as C, history as H, messages as M
 from ..plans.bulk_load import version_diffs
-from ..sources.tables import Catalog
+from ..sources.tables import Catalog, stage
 
 
 def inferred_datatype() -> F.Column:
@@ -72,21 +72,26 @@ def ingest(messages: DataFrame, catalog: Catalog, out_dir: str, at=None, batch:
     """Run the ingest and write the updated catalog below ``out_dir``.
     ``prior_aliases`` carries alias definitions of earlier messages."""
     batch = batch or uuid.uuid4().hex
+    work = f"{out_dir}/_work"
     dec, resolved, gated = stages(messages, prior_aliases)
+    gated = stage(gated, f"{work}/frames", mode)
+    resolved = stage(resolved.drop("dataset", "value_bytes"), f"{work}/resolved", mode)
     frames = gated.filter("accepted")
     devices_in = frames.select("group_id", "edge", "device", "country", "business_unit", "plant",
                                F.col("device_path").alias("uns_path"), F.col("received_at").alias("landed_at"),
                                F.col("msg_id").alias("file_id"))
-    dev = C.merge_devices(catalog.devices, devices_in, at=at, batch=batch)
+    dev = stage(C.merge_devices(catalog.devices, devices_in, at=at, batch=batch), f"{work}/device_merge", mode)
     dev_table = C.device_rows(dev)
     metrics = gate_metrics(resolved, gated)
     inc = metrics.select("device_path", F.col("resolved_name").alias("name"), "uns_path",
                          F.col("catalog_datatype").alias("datatype"), "landed_at", F.col("msg_id").alias("file_id"),
                          "pos")
-    met = C.merge_metrics_bulk(catalog.metrics, dev_table, inc, at=at, batch=batch)
+    met = stage(C.merge_metrics_bulk(catalog.metrics, dev_table, inc, at=at, batch=batch), f"{work}/metric_merge",
+                mode)
     met_table = C.metric_rows(met)
     props_in = live_properties(metrics).withColumn("file_id", F.col("msg_id"))
-    pm = C.merge_properties(catalog.metric_properties, met_table, props_in, at=at)
+    pm = stage(C.merge_properties(catalog.metric_properties, met_table, props_in, at=at), f"{work}/property_merge",
+               mode)
     versions = H.append_versions(catalog.metric_versions, version_diffs(pm, at)).drop("version_no")
     lineage = H.append_lineage(catalog.metric_path_lineage, H.renames(met), at=at)
     new = Catalog(dev_table, met_table, C.property_rows(pm), catalog.metric_versions.unionByName(versions),

@@ -48,6 +48,17 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
     return reader.parquet(table_path(folder, name))
 
 
+def stage(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write an intermediate result once and read it back.
+
+    Later steps that use the result several times then scan Parquet instead
+    of recomputing its plan, and the written table (in the shared work
+    folder) cuts the lineage, so a lost executor never replays the steps
+    before it."""
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class Catalog:
     """The five stored catalog tables."""
 

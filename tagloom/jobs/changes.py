@@ -55,3 +55,57 @@ def tag_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def tag_ids(spark: SparkSession, folder: str) -> DataFrame:
     m = read_table(spark, folder, "metrics")
     return m.select("metric_id", tagid.tag_id_struct(F.col("uns_path")).alias("t")).select("metric_id", "t.*")
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the change
+# jobs with a fixed result; tests compare the jobs with it.  Gap: 180 s.
+DEDUPE_EVENTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, lsn, pos) AS rn FROM diff_events)
+WHERE rn = 1
+"""
+
+DEBOUNCE_SQL = """
+WITH ev AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, lsn, pos) AS rn FROM diff_events)
+  WHERE rn = 1),
+b AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(arrived_at) - epoch_us(prev) >= 180000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY uns_path ORDER BY arrived_at, lsn, pos ROWS UNBOUNDED PRECEDING) AS burst
+  FROM (SELECT *, lag(arrived_at) OVER (PARTITION BY uns_path ORDER BY arrived_at, lsn, pos) AS prev FROM ev)),
+head AS (
+  SELECT uns_path, burst, min(arrived_at) AS first_seen, max(arrived_at) AS last_update, max(version) AS version,
+         arg_max(actor, (arrived_at, lsn, pos)) FILTER (WHERE actor <> '') AS actor,
+         list_sort(list(DISTINCT event_id)) AS event_ids
+  FROM b GROUP BY uns_path, burst),
+ch AS (
+  SELECT uns_path, burst, arrived_at, lsn, pos, generate_subscripts(changes, 1) AS i, unnest(changes) AS c FROM b),
+per_key AS (
+  SELECT uns_path, burst, c.key AS key, arg_max(c.json, (arrived_at, lsn, pos)) AS json,
+         min((arrived_at, lsn, pos, i)) AS first
+  FROM ch GROUP BY uns_path, burst, c.key),
+chg AS (
+  SELECT uns_path, burst, list({'key': key, 'json': json} ORDER BY first) AS changes FROM per_key
+  GROUP BY uns_path, burst)
+SELECT h.uns_path, h.first_seen, h.last_update, h.version, h.actor, h.event_ids,
+       CASE WHEN chg.changes IS NULL THEN [] ELSE chg.changes END AS changes
+FROM head h LEFT JOIN chg USING (uns_path, burst)
+"""
+
+BURST_PROFILE_SQL = """
+WITH ev AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, lsn, pos) AS rn FROM diff_events)
+  WHERE rn = 1),
+b AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(arrived_at) - epoch_us(prev) >= 180000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY uns_path ORDER BY arrived_at, lsn, pos ROWS UNBOUNDED PRECEDING) AS burst
+  FROM (SELECT *, lag(arrived_at) OVER (PARTITION BY uns_path ORDER BY arrived_at, lsn, pos) AS prev FROM ev))
+, per AS (
+  SELECT uns_path, burst, count(*) AS n, epoch_us(max(arrived_at)) - epoch_us(min(arrived_at)) AS span_us
+  FROM b GROUP BY uns_path, burst)
+SELECT uns_path, count(*) AS bursts, sum(n) AS events, max(n) AS max_burst_events,
+       max(span_us) / 1000000.0 AS max_span_seconds
+FROM per GROUP BY uns_path
+"""

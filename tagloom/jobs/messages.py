@@ -78,3 +78,25 @@ def rebirth_requests(spark: SparkSession, folder: str) -> DataFrame:
 def alias_miss_report(spark: SparkSession, folder: str) -> DataFrame:
     res, reqs = _requests(spark, folder)
     return A.alias_miss_report(res, reqs)
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the topic
+# jobs; tests compare the jobs with it.
+PARSE_TOPICS_SQL = """
+WITH p AS (SELECT msg_id, string_split(topic, '/') AS parts FROM spb_messages),
+r AS (SELECT *, CASE WHEN len(parts) < 4 THEN 'too_few_parts'
+                     WHEN lower(parts[1]) <> 'spbv1.0' THEN 'bad_prefix' END AS reject_reason FROM p)
+SELECT msg_id,
+       CASE WHEN reject_reason IS NULL THEN parts[2] END AS group_id,
+       CASE WHEN reject_reason IS NULL THEN upper(parts[3]) END AS msg_type,
+       CASE WHEN reject_reason IS NULL THEN parts[4] END AS edge,
+       CASE WHEN reject_reason IS NULL AND len(parts) >= 5 THEN parts[5] END AS device,
+       reject_reason
+FROM r
+"""
+
+FILTER_TOPICS_SQL = """
+SELECT msg_id, topic FROM spb_messages
+WHERE regexp_full_match(topic, 'spBv1\\.0/[^/]*/NBIRTH(/.*)?')
+   OR regexp_full_match(topic, 'spBv1\\.0/[^/]*/DBIRTH(/.*)?')
+"""

@@ -130,3 +130,12 @@ def sync_stats(spark: SparkSession, folder: str) -> DataFrame:
                         .alias("value"))
         res = row if res is None else res.unionByName(row)
     return res
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the change
+# log read from the start; tests compare the job with it.
+READ_CHANGE_LOG_RESUME_SQL = """
+SELECT lsn, printf('%X/%X', lsn >> 32, lsn & 4294967295) AS lsn_text, any_value(commit_ts) AS commit_ts,
+       any_value(data) AS data
+FROM change_log GROUP BY lsn
+"""

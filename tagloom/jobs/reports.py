@@ -72,3 +72,41 @@ def cascade_delete(spark: SparkSession, folder: str, device_ids=(), metric_ids=(
     for r in rows[1:]:
         res = res.unionByName(r)
     return res
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# report jobs above return; tests compare the jobs with it.
+LOOKUP_PROPERTIES_SQL = """
+SELECT p.metric_id, m.uns_path, p.key, p.type,
+       CASE p.type WHEN 'int' THEN CAST(p.value_int AS VARCHAR)
+                   WHEN 'long' THEN CAST(p.value_long AS VARCHAR)
+                   WHEN 'float' THEN CAST(p.value_float AS VARCHAR)
+                   WHEN 'double' THEN CAST(p.value_double AS VARCHAR)
+                   WHEN 'boolean' THEN CASE WHEN p.value_bool THEN 'true' WHEN NOT p.value_bool THEN 'false' END
+                   ELSE p.value_string END AS value_text
+FROM metric_properties p JOIN metrics m USING (metric_id)
+ORDER BY m.uns_path, p.key
+"""
+
+LIST_CATALOG_SQL = """
+SELECT d.uns_path AS device_path, d.group_id, d.edge, d.device, m.name, m.uns_path, m.tag_id, m.datatype
+FROM metrics m JOIN devices d USING (device_id)
+ORDER BY device_path, m.uns_path
+"""
+
+METRIC_HISTORY_SQL = """
+SELECT * FROM (
+  SELECT metric_id, 'version' AS kind, version_id AS entry_id, changed_at, changed_by AS actor, diff AS detail
+  FROM metric_versions
+  UNION ALL
+  SELECT metric_id, 'rename', lineage_id, changed_at, NULL, old_uns_path || ' -> ' || new_uns_path
+  FROM metric_path_lineage)
+ORDER BY changed_at DESC, entry_id DESC
+"""
+
+PROPERTY_TYPE_PROFILE_SQL = """
+SELECT key, type, count(*) AS properties, count(DISTINCT metric_id) AS metrics,
+       CAST(max(key_types) AS INTEGER) AS key_types
+FROM (SELECT *, count(DISTINCT type) OVER (PARTITION BY key) AS key_types FROM metric_properties)
+GROUP BY key, type
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ..functions import changes as CH, json as J
 from ..functions.tagid import tag_id_struct
 from ..functions.text import py_strip
+from ..session import spread
 from .history import latest_versions
 
 ARRIVAL = ("arrived_at", "lsn", "pos")
@@ -16,7 +17,7 @@ ARRIVAL = ("arrived_at", "lsn", "pos")
 def decode_changes(log: DataFrame) -> DataFrame:
     """One row per change of every distinct lsn; invalid JSON gives one
     reject row with a null pos."""
-    distinct = log.dropDuplicates(["lsn"]).select("lsn", "commit_ts", "data")
+    distinct = spread(log.dropDuplicates(["lsn"]).select("lsn", "commit_ts", "data"))
     return distinct.mapInPandas(CH.decode_change_batches, CH.DECODED_DDL)
 
 
@@ -93,16 +94,41 @@ def accumulate_diffs(deduped: DataFrame) -> DataFrame:
         "changes")
 
 
-def with_bursts(events: DataFrame, gap: int = 180) -> DataFrame:
+def with_bursts(events: DataFrame, gap: int = 180, bucket_seconds: int = 3600) -> DataFrame:
     """Adds ``first_seen``: a burst is a maximal run of a path's events, in
-    arrival order, each less than ``gap`` seconds after the previous one."""
-    w = Window.partitionBy("uns_path").orderBy(*ARRIVAL)
+    arrival order, each less than ``gap`` seconds after the previous one.
+
+    A path can hold a large share of all events, so the scan is split in
+    two levels instead of one window over the whole path: events are
+    ordered within (path, time bucket), and a per-bucket summary (one row
+    per path and bucket) carries the open burst's start across bucket
+    edges with a forward fill."""
+    gap_us = gap * 1_000_000
+    t = F.unix_micros("arrived_at")
+    df = events.withColumn("_b", F.floor(t / F.lit(bucket_seconds * 1_000_000)))
+    # Both passes over a bucket must see the same order, so ties on the
+    # arrival columns are broken by the event id.
+    total = [*ARRIVAL, "event_id"] if "event_id" in events.columns else list(ARRIVAL)
+    w = Window.partitionBy("uns_path", "_b").orderBy(*total)
     prev = F.lag("arrived_at").over(w)
-    new = prev.isNull() | ((F.unix_micros("arrived_at") - F.unix_micros(prev)) >= gap * 1_000_000)
-    df = events.withColumn("_new", new)
-    df = df.withColumn("first_seen", F.max(F.when(F.col("_new"), F.col("arrived_at"))).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return df.drop("_new")
+    df = (df.withColumn("_first", prev.isNull())
+          .withColumn("_new", prev.isNull() | ((t - F.unix_micros(prev)) >= gap_us)))
+    summary = df.groupBy("uns_path", "_b").agg(
+        F.min("arrived_at").alias("_first_t"), F.max("arrived_at").alias("_last_t"),
+        F.max(F.when(F.col("_new") & ~F.col("_first"), F.col("arrived_at"))).alias("_inner_start"))
+    wb = Window.partitionBy("uns_path").orderBy("_b")
+    prev_last = F.lag("_last_t").over(wb)
+    summary = summary.withColumn(
+        "_first_real", prev_last.isNull() | ((F.unix_micros("_first_t") - F.unix_micros(prev_last)) >= gap_us))
+    open_start = F.coalesce(F.col("_inner_start"), F.when(F.col("_first_real"), F.col("_first_t")))
+    summary = summary.withColumn(
+        "_open", F.last(open_start, ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = summary.select("uns_path", "_b", "_first_real", F.lag("_open").over(wb).alias("_carry"))
+    df = df.join(summary, ["uns_path", "_b"])
+    real = F.col("_new") & (~F.col("_first") | F.col("_first_real"))
+    running = F.max(F.when(real, F.col("arrived_at"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return (df.withColumn("first_seen", F.coalesce(running, F.col("_carry")))
+            .drop("_b", "_first", "_new", "_first_real", "_carry"))
 
 
 def debounce(deduped: DataFrame, gap: int = 180) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from ..functions import paths, sparkplug
 from ..functions.text import py_strip
+from ..session import spread
 
 BIRTH_PATTERNS = ("spBv1.0/+/NBIRTH/#", "spBv1.0/+/DBIRTH/#")
 
@@ -63,7 +64,7 @@ def decode_chunks(messages: DataFrame, chunk_size: int = 10000, keep: tuple = ()
     Carrying ``keep`` through the decoder (instead of joining back on msg_id)
     keeps the plan a single narrow stage, which streaming queries need."""
     keep = tuple(keep)
-    cols = messages.select("msg_id", "payload", *keep)
+    cols = spread(messages.select("msg_id", "payload", *keep))
     ddl = sparkplug.DECODED_DDL
     schema = sparkplug.DECODED_T
     if keep:

@@ -67,6 +67,19 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/tagloom/{job}/{uuid.uuid4().hex}"
 
 
+def spread(df):
+    """Round-robin the rows over the session's parallelism when a batch input
+    has fewer partitions than that (one large file with a single row group),
+    so that the Python steps after it run in parallel.  Inputs that are
+    already spread, and streaming frames, are returned unchanged."""
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def checkpoint(df, eager: bool = True):
     """Cut lineage with a reliable checkpoint in the shared folder."""
     work_root(df.sparkSession)

@@ -53,3 +53,20 @@ def test_late_duplicate_does_not_extend_burst(spark):
     bursts = CH.debounce(CH.dedupe_events(ev), gap=180).collect()
     assert sorted(len(b.event_ids) for b in bursts) == [1, 2]
     assert max(b.last_update for b in bursts) == (T0 + dt.timedelta(seconds=359)).replace(tzinfo=None)
+
+
+def test_bursts_do_not_depend_on_the_bucket_size(spark, small):
+    from tagloom.sources.tables import read_table
+    ev = CH.dedupe_events(read_table(spark, small, "diff_events"))
+    one = CH.with_bursts(ev, 180, bucket_seconds=10 ** 9).select("event_id", "first_seen")
+    for size in (60, 600):
+        many = CH.with_bursts(ev, 180, bucket_seconds=size).select("event_id", "first_seen")
+        assert many.exceptAll(one).count() == 0 and one.exceptAll(many).count() == 0
+
+
+def test_bursts_continue_across_empty_buckets(spark):
+    ev = _events(spark, [("R", i, [], s) for i, s in enumerate((0, 179, 358, 537, 900, 901))])
+    got = sorted((r.first_seen, len(r.event_ids)) for r in CH.debounce(ev, gap=180).collect())
+    assert [n for _, n in got] == [4, 2]
+    got = CH.with_bursts(ev, 180, bucket_seconds=60).groupBy("first_seen").count().collect()
+    assert sorted(r["count"] for r in got) == [2, 4]

@@ -61,13 +61,19 @@ def build_alias_registry(spark: SparkSession, folder: str) -> DataFrame:
     return reg.select("group_id", "edge", "device", "alias", "name", "datatype", "msg_id")
 
 
+def _metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded metric rows with topic parts, kept for the several passes of
+    alias resolution (plain rows, uses, two interval sides)."""
+    return A.topic_metrics(_messages(spark, folder)).drop("dataset", "value_bytes").persist()
+
+
 def resolve_aliases(spark: SparkSession, folder: str) -> DataFrame:
-    res = A.resolve_aliases(A.topic_metrics(_messages(spark, folder)))
+    res = A.resolve_aliases(_metrics(spark, folder))
     return res.select("msg_id", "pos", F.col("resolved_name").alias("name"), "miss")
 
 
 def _requests(spark: SparkSession, folder: str, throttle: int = 60):
-    res = A.resolve_aliases(A.topic_metrics(_messages(spark, folder)))
+    res = A.resolve_aliases(_metrics(spark, folder)).persist()
     return res, A.rebirth_requests(res.filter("miss"), throttle)
 
 

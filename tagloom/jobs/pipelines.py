@@ -49,7 +49,7 @@ def write_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Audit dump of every decoded frame, one JSON line per frame by topic."""
     msgs = _messages(spark, folder)
     parsed = M.parse_topics(msgs).filter(F.col("reject_reason").isNull())
-    dec = M.decode_chunks(parsed)
+    dec = M.decode_chunks(parsed, keep=A.TOPIC_COLUMNS).persist()
     res = A.resolve_aliases(A.topic_metrics(msgs, dec))
     path = paths.metric_path(F.col("group_id"), F.col("edge"), F.col("device"), F.col("resolved_name"))
     metric = F.struct(

@@ -30,10 +30,9 @@ def property_type_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def _message_stages(spark, folder):
     msgs = read_messages(spark, table_path(folder, "spb_messages"))
-    parsed = M.parse_topics(msgs.select("msg_id", "topic", "received_at"))
-    dec = M.decode_chunks(parsed.filter(F.col("reject_reason").isNull()).join(msgs.select("msg_id", "payload"),
-                                                                             "msg_id")).persist()
-    return msgs, parsed, dec
+    parsed = M.parse_topics(msgs)
+    dec = M.decode_chunks(parsed.filter(F.col("reject_reason").isNull())).persist()
+    return msgs, parsed.drop("payload"), dec
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:

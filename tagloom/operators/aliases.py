@@ -12,12 +12,22 @@ from . import messages as M
 SCOPE = ("group_id", "edge", "device")
 
 
+TOPIC_COLUMNS = ("received_at", "group_id", "msg_type", "edge", "device")
+
+
 def topic_metrics(messages: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
-    """Metric rows of messages that parse and decode, with their topic parts."""
+    """Metric rows of messages that parse and decode, with their topic parts.
+
+    The topic parts ride through the decoder with each message, so no join
+    back on msg_id is needed; a ``decoded`` frame made without them is joined
+    to the parsed topics instead."""
     parsed = M.parse_topics(messages).filter(F.col("reject_reason").isNull())
-    dec = decoded if decoded is not None else M.decode_chunks(parsed)
-    heads = parsed.select("msg_id", "received_at", "group_id", "msg_type", "edge", "device")
-    return M.metric_rows(dec).join(heads, "msg_id")
+    if decoded is None:
+        decoded = M.decode_chunks(parsed, keep=TOPIC_COLUMNS)
+    if all(c in decoded.columns for c in TOPIC_COLUMNS):
+        return M.metric_rows(decoded, *TOPIC_COLUMNS)
+    heads = parsed.select("msg_id", *TOPIC_COLUMNS)
+    return M.metric_rows(decoded).join(heads, "msg_id")
 
 
 def definitions(metrics: DataFrame) -> DataFrame:
@@ -57,6 +67,16 @@ def build_alias_registry(metrics: DataFrame, prior: DataFrame | None = None) ->
     return reg.select(*SCOPE, "alias", "d.name", "d.datatype", "d.msg_id", "d.props")
 
 
+def definition_intervals(defs: DataFrame) -> DataFrame:
+    """Per (group, edge, scope device, alias): each definition's name and the
+    message range it governs, from its own message (a birth applies to its
+    whole message) up to the next definition.  The last definition by pos
+    wins within a message."""
+    last = defs.groupBy(*SCOPE, "alias", "msg_id").agg(F.max_by("name", "pos").alias("def_name"))
+    w = Window.partitionBy(*SCOPE, "alias").orderBy("msg_id")
+    return last.withColumn("until", F.lead("msg_id").over(w))
+
+
 def resolve_aliases(metrics: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Name every metric as the registry stood at its message.
 
@@ -67,40 +87,43 @@ def resolve_aliases(metrics: DataFrame, prior: DataFrame | None = None) -> DataF
     (message types starting with D); the node scope; else ``alias:{n}`` with
     ``miss`` true.  A birth's definitions count for its whole message.
 
-    Only alias-only metrics and definitions enter the as-of window, which is
-    partitioned by (group, edge, scope device, alias)."""
-    base = metrics.withColumn("_own", F.coalesce(F.col("name"), F.lit("")) != "") \
-        .withColumn("_needs", ~F.col("_own") & F.coalesce(F.col("alias") > 0, F.lit(False)))
-    defs = definitions(metrics).select(
-        *SCOPE, "alias", "msg_id", "pos", F.lit(0).alias("kind"), F.col("name").alias("def_name"),
-        F.lit(None).cast("string").alias("lookup"))
+    The lookup is an as-of join of alias-only uses against definition
+    intervals.  Definitions come from births only, so the interval side is
+    small; adaptive execution broadcasts it or splits a skewed key of the use
+    side (every data message of a busy device repeats the same aliases).
+    Rows that need no lookup never leave their partition."""
+    own = F.coalesce(F.col("name"), F.lit("")) != ""
+    needs = ~own & F.coalesce(F.col("alias") > 0, F.lit(False))
+    defs = definitions(metrics).select(*SCOPE, "alias", "msg_id", "pos", "name")
     if prior is not None:
         defs = defs.unionByName(prior.select(
             *SCOPE, F.col("alias").cast("decimal(20,0)").alias("alias"), F.lit(-(2 ** 63)).alias("msg_id"),
-            F.lit(-1).alias("pos"), F.lit(0).alias("kind"), F.col("name").alias("def_name"),
-            F.lit(None).cast("string").alias("lookup")))
-    uses = base.filter("_needs")
-    dev_uses = (uses.filter(F.col("msg_type").startswith("D") & F.col("device").isNotNull())
-                .select(*SCOPE, "alias", "msg_id", "pos", F.lit(1).alias("kind"),
-                        F.lit(None).cast("string").alias("def_name"), F.lit("device").alias("lookup")))
-    node_uses = uses.select("group_id", "edge", F.lit(None).cast("string").alias("device"), "alias", "msg_id",
-                            "pos", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("def_name"),
-                            F.lit("node").alias("lookup"))
-    w = (Window.partitionBy(*SCOPE, "alias").orderBy("msg_id", "kind", "pos")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    looked = (defs.unionByName(dev_uses).unionByName(node_uses)
-              .withColumn("found", F.last("def_name", ignorenulls=True).over(w))
-              .filter(F.col("kind") == 1))
-    found = looked.groupBy("msg_id", "pos").agg(
-        F.coalesce(F.max(F.when(F.col("lookup") == "device", F.col("found"))),
-                   F.max(F.when(F.col("lookup") == "node", F.col("found")))).alias("found"))
-    out = base.join(found, ["msg_id", "pos"], "left")
+            F.lit(-1).alias("pos"), "name"))
+    iv = definition_intervals(defs)
+    dev_iv = iv.filter(F.col("device").isNotNull()).select(
+        F.col("group_id").alias("_dg"), F.col("edge").alias("_de"), F.col("device").alias("_dd"),
+        F.col("alias").alias("_da"), F.col("msg_id").alias("_dfrom"), F.col("until").alias("_duntil"),
+        F.col("def_name").alias("_dname"))
+    node_iv = iv.filter(F.col("device").isNull()).select(
+        F.col("group_id").alias("_ng"), F.col("edge").alias("_ne"), F.col("alias").alias("_na"),
+        F.col("msg_id").alias("_nfrom"), F.col("until").alias("_nuntil"), F.col("def_name").alias("_nname"))
+    uses = metrics.filter(needs)
+    dev_hit = ((F.col("group_id") == F.col("_dg")) & (F.col("edge") == F.col("_de"))
+               & (F.col("device") == F.col("_dd")) & (F.col("alias") == F.col("_da"))
+               & F.col("msg_type").startswith("D") & (F.col("msg_id") >= F.col("_dfrom"))
+               & (F.col("_duntil").isNull() | (F.col("msg_id") < F.col("_duntil"))))
+    node_hit = ((F.col("group_id") == F.col("_ng")) & (F.col("edge") == F.col("_ne"))
+                & (F.col("alias") == F.col("_na")) & (F.col("msg_id") >= F.col("_nfrom"))
+                & (F.col("_nuntil").isNull() | (F.col("msg_id") < F.col("_nuntil"))))
+    looked = uses.join(dev_iv, dev_hit, "left").join(node_iv, node_hit, "left")
+    found = F.coalesce(F.col("_dname"), F.col("_nname"))
     alias_txt = F.concat(F.lit("alias:"), F.col("alias").cast("string"))
-    name = (F.when(F.col("_own"), F.col("name"))
-            .when(~F.col("_needs"), F.lit(""))
-            .otherwise(F.coalesce(F.col("found"), alias_txt)))
-    miss = F.col("_needs") & F.col("found").isNull()
-    return out.withColumn("resolved_name", name).withColumn("miss", miss).drop("_own", "_needs", "found")
+    resolved_uses = looked.select(*metrics.columns, F.coalesce(found, alias_txt).alias("resolved_name"),
+                                  found.isNull().alias("miss"))
+    plain = metrics.filter(~needs).select(
+        *metrics.columns, F.when(own, F.col("name")).otherwise(F.lit("")).alias("resolved_name"),
+        F.lit(False).alias("miss"))
+    return plain.unionByName(resolved_uses)
 
 
 def _throttle_scan(throttle_us: int):

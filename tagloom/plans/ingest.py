@@ -31,7 +31,7 @@ def stages(messages: DataFrame, prior_aliases: DataFrame | None = None):
     """Decoded chunks (persisted), resolved metric rows and gated frames.
     ``prior_aliases`` is the alias registry left by earlier messages."""
     parsed = M.parse_topics(messages).filter(F.col("reject_reason").isNull())
-    dec = M.decode_chunks(parsed).persist()
+    dec = M.decode_chunks(parsed, keep=A.TOPIC_COLUMNS).persist()
     resolved = A.resolve_aliases(A.topic_metrics(messages, dec), prior_aliases)
     gated = M.gate_frames(M.frames(messages, dec))
     return dec, resolved, gated

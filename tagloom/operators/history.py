@@ -137,15 +137,21 @@ def check_constraints(catalog) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Newest version per metric with the previous id; no row when the newest
-    diff is not a non-empty JSON object."""
-    w = Window.partitionBy("metric_id").orderBy(F.col("version_id").desc())
-    ranked = versions.select("*", F.row_number().over(w).alias("_rn"),
-                             F.lead("version_id").over(w).alias("previous_version_id"))
-    top = ranked.filter(F.col("_rn") == 1).drop("_rn")
-    v = F.expr("try_parse_json(diff)")
-    is_obj = F.expr("schema_of_variant(try_parse_json(diff))").startswith("OBJECT<") & \
-        (F.expr("schema_of_variant(try_parse_json(diff))") != "OBJECT<>")
-    return top.filter(F.coalesce(is_obj, F.lit(False))).select(
+    diff is not a non-empty JSON object.
+
+    Aggregations with map-side partial results instead of a window per
+    metric, so a metric updated a thousand times a minute is never sorted in
+    one task: the newest row per metric, then the highest id below it."""
+    top = versions.groupBy("metric_id").agg(
+        F.max_by(F.struct("version_id", "changed_at", "changed_by", "diff"), F.col("version_id")).alias("t"))
+    schema = F.expr("schema_of_variant(try_parse_json(diff))")
+    is_obj = schema.startswith("OBJECT<") & (schema != "OBJECT<>")
+    top = top.select("metric_id", "t.*").filter(F.coalesce(is_obj, F.lit(False)))
+    below = versions.select("metric_id", "version_id").join(
+        top.select("metric_id", F.col("version_id").alias("_top")), "metric_id")
+    prev = (below.filter(F.col("version_id") < F.col("_top")).groupBy("metric_id")
+            .agg(F.max("version_id").alias("previous_version_id")))
+    return top.join(prev, "metric_id", "left").select(
         "metric_id", "version_id", "previous_version_id", "changed_at", "changed_by", "diff")
 
 

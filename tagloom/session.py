@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 _LOCAL_WORK: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tagloom") -> SparkSession:
-    """A session configured the way the operators expect (UTC, AQE on)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tagloom",
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session configured the way the operators expect (UTC, AQE on).
+    ``driver_memory`` sizes the single JVM of a local session."""
     builder = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -39,9 +39,13 @@ def definitions(metrics: DataFrame) -> DataFrame:
             .withColumn("device", scope_dev))
 
 
-def _props_json(df: DataFrame):
-    pairs = M.last_per_key(F.coalesce(F.col("prop_keys"), F.array().cast("array<string>")),
-                           F.coalesce(F.col("prop_values"), F.array().cast(f"array<{_prop_ddl()}>")))
+def _sorted_props():
+    return M.sorted_pairs(F.coalesce(F.col("prop_keys"), F.array().cast("array<string>")),
+                          F.coalesce(F.col("prop_values"), F.array().cast(f"array<{_prop_ddl()}>")))
+
+
+def _props_json(pairs_col):
+    pairs = M.last_of_sorted(pairs_col)
     entries = F.transform(pairs, lambda p: F.struct(p["key"].alias("key"), J.literal(
         p["value"]["kind"], p["value"]["long"], p["value"]["double"], p["value"]["bool"],
         p["value"]["string"], p["value"]["json"]).alias("json")))
@@ -57,14 +61,18 @@ def build_alias_registry(metrics: DataFrame, prior: DataFrame | None = None) ->
     """Latest definition per (group_id, edge, device, alias) by (msg_id, pos).
 
     ``prior`` is an earlier registry with the same columns; a newer birth
-    overwrites only the aliases it names."""
+    overwrites only the aliases it names.  Properties are rendered as JSON
+    only for the winning definition of each alias."""
     defs = definitions(metrics).select(
-        *SCOPE, "alias", "name", "datatype", "msg_id", "pos", _props_json(metrics).alias("props"))
+        *SCOPE, "alias", "name", "datatype", "msg_id", "pos", "prop_keys", "prop_values",
+        F.lit(None).cast("string").alias("props"))
     if prior is not None:
         defs = defs.unionByName(prior.withColumn("pos", F.lit(-1)), allowMissingColumns=True)
-    info = F.struct("name", "datatype", "msg_id", "props")
+    info = F.struct("name", "datatype", "msg_id", "props", "prop_keys", "prop_values")
     reg = defs.groupBy(*SCOPE, "alias").agg(F.max_by(info, F.struct("msg_id", "pos")).alias("d"))
-    return reg.select(*SCOPE, "alias", "d.name", "d.datatype", "d.msg_id", "d.props")
+    reg = reg.select(*SCOPE, "alias", "d.*").withColumn("_pairs", _sorted_props())
+    return reg.select(*SCOPE, "alias", "name", "datatype", "msg_id",
+                      F.coalesce(F.col("props"), _props_json(F.col("_pairs"))).alias("props"))
 
 
 def definition_intervals(defs: DataFrame) -> DataFrame:

@@ -118,23 +118,29 @@ def explode_datasets(metrics: DataFrame) -> DataFrame:
     )
 
 
-def last_per_key(keys: Column, values: Column) -> Column:
-    """Zip keys with values to the shorter list and keep the last pair per key.
-
-    Works inside the row (sort + neighbour test), so no shuffle is needed and
-    the cost is n log n in the number of pairs of one metric."""
+def sorted_pairs(keys: Column, values: Column) -> Column:
+    """Keys zipped with values to the shorter list, as struct<key, i, value>
+    sorted by key and then position (the structs' natural order)."""
     n = F.least(F.size(keys), F.size(values))
     idx = F.sequence(F.lit(0), n - 1)
     pairs = F.when(n > 0, F.transform(idx, lambda i: F.struct(
         F.get(keys, i).alias("key"), i.alias("i"), F.get(values, i).alias("value"))))
-    ordered = F.array_sort(pairs)
-    return F.filter(ordered, lambda x, i: (i == F.size(ordered) - 1) | (F.get(ordered, i + 1)["key"] != x["key"]))
+    return F.array_sort(pairs)
+
+
+def last_of_sorted(pairs: Column) -> Column:
+    """From pairs sorted by (key, position), the last pair of each key.
+
+    Works inside the row (neighbour test), so no shuffle is needed.  Pass a
+    column reference, not an expression: the array is read once per element."""
+    return F.filter(pairs, lambda x, j: (j == F.size(pairs) - 1) | (F.get(pairs, j + 1)["key"] != x["key"]))
 
 
 def explode_properties(metrics: DataFrame) -> DataFrame:
     """One row per (msg_id, pos, key); nested sets and lists as JSON."""
-    kept = metrics.filter(F.col("prop_keys").isNotNull()).select(
-        "msg_id", "pos", F.explode(last_per_key(F.col("prop_keys"), F.col("prop_values"))).alias("p"))
+    kept = (metrics.filter(F.col("prop_keys").isNotNull())
+            .select("msg_id", "pos", sorted_pairs(F.col("prop_keys"), F.col("prop_values")).alias("_pairs"))
+            .select("msg_id", "pos", F.explode(last_of_sorted(F.col("_pairs"))).alias("p")))
     kind = F.col("p.value.kind")
     return kept.select(
         "msg_id", "pos", F.col("p.key").alias("key"), kind.alias("value_kind"),

@@ -34,17 +34,28 @@ def path_segments(value: Column, normalized: bool = False) -> Column:
     return F.filter(cleaned, lambda x: x != "")
 
 
-def device_path(group: Column, edge: Column, device: Column) -> Column:
-    """Device path, or null when group or edge is empty or no segment survives."""
-    segs = F.concat(path_segments(group), path_segments(edge), path_segments(device))
+def _extra_segments(extra: Column | None) -> Column:
+    """Cleaned segments of an array<string> of extra path parts (each part may
+    itself hold several ``/``-separated segments)."""
+    if extra is None:
+        return F.array().cast("array<string>")
+    return path_segments(F.array_join(F.coalesce(extra, F.array().cast("array<string>")), "/"))
+
+
+def device_path(group: Column, edge: Column, device: Column, extra: Column | None = None) -> Column:
+    """Device path, or null when group or edge is empty or no segment survives.
+    ``extra`` (array<string>) adds segments after the device's."""
+    segs = F.concat(path_segments(group), path_segments(edge), path_segments(device), _extra_segments(extra))
     ok = (F.coalesce(group, F.lit("")) != "") & (F.coalesce(edge, F.lit("")) != "") & (F.size(segs) > 0)
     return F.when(ok, F.array_join(segs, "/"))
 
 
-def metric_path(group: Column, edge: Column, device: Column, name: Column) -> Column:
-    """Metric path: device segments then the name's; null when either part is empty."""
+def metric_path(group: Column, edge: Column, device: Column, name: Column, extra: Column | None = None) -> Column:
+    """Metric path: device segments, then ``extra`` segments, then the name's;
+    null when the name is empty, no device segment survives, or neither the
+    extras nor the name give a segment."""
     dev = F.concat(path_segments(group), path_segments(edge), path_segments(device))
-    met = path_segments(name)
+    met = F.concat(_extra_segments(extra), path_segments(name))
     ok = (F.coalesce(name, F.lit("")) != "") & (F.size(dev) > 0) & (F.size(met) > 0)
     return F.when(ok, F.array_join(F.concat(dev, met), "/"))
 

@@ -71,3 +71,12 @@ def test_text_values_are_typed_like_python(spark):
     got = _one(spark, E.text_value_type, values)
     assert got == ["int", "int", "double", "double", "double", "boolean", "string", "string", "string", "string",
                    "long", "int", "double", "string"]
+
+
+def test_extra_segments_go_between_device_and_name(spark):
+    df = spark.createDataFrame([("G", "E", "D", "M%1", ["Line 1", " x//y "]), ("G", "E", "D", "", ["Line 1"])],
+                               "g string, e string, d string, n string, x array<string>")
+    cols = [F.col(c) for c in ("g", "e", "d")]
+    got = [tuple(r) for r in df.select(paths.metric_path(*cols, F.col("n"), F.col("x")),
+                                       paths.device_path(*cols, F.col("x"))).collect()]
+    assert got == [("G/E/D/Line 1/x/y/M_1", "G/E/D/Line 1/x/y"), (None, "G/E/D/Line 1")]

@@ -190,9 +190,18 @@ def frames(messages: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
 
 def gate_frames(frames_df: DataFrame) -> DataFrame:
     """Accept frames with a device, a device path and all three dimensions;
-    ``reject_reason`` names the first failed check."""
-    dev_path = paths.device_path(F.col("group_id"), F.col("edge"), F.col("device"))
-    df = frames_df.withColumn("device_path", dev_path)
+    ``reject_reason`` names the first failed check.
+
+    Paths are derived once per distinct (group, edge, device), a small table
+    next to the frames, and joined back null-safely, so the Python NFC step
+    runs per device instead of per message."""
+    triples = frames_df.select("group_id", "edge", "device").distinct()
+    known = triples.select(
+        F.col("group_id").alias("_g"), F.col("edge").alias("_e"), F.col("device").alias("_d"),
+        paths.device_path(F.col("group_id"), F.col("edge"), F.col("device")).alias("device_path"))
+    same = (frames_df["group_id"].eqNullSafe(known["_g"]) & frames_df["edge"].eqNullSafe(known["_e"])
+            & frames_df["device"].eqNullSafe(known["_d"]))
+    df = frames_df.join(known, same, "left").drop("_g", "_e", "_d")
     reason = (F.when(F.coalesce(F.col("device"), F.lit("")) == "", "no_device")
               .when(F.col("device_path").isNull(), "no_device_path")
               .when(F.col("country").isNull(), "no_country")

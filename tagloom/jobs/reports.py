@@ -60,17 +60,17 @@ def cascade_delete(spark: SparkSession, folder: str, device_ids=(), metric_ids=(
     kept = H.cascade_delete(cat, device_ids, metric_ids)
     out = new_output_dir(spark, "cascade_delete")
     new = Catalog(*(kept[t] for t in Catalog.TABLES)).write(out)
-    rows = []
+    counts = None
     for t in Catalog.TABLES:
-        before = getattr(cat, t).agg(F.count("*").alias("b"))
-        after = getattr(new, t).agg(F.count("*").alias("a"))
-        rows.append(before.crossJoin(after).select(F.lit(t).alias("table_name"),
-                                                   (F.col("b") - F.col("a")).alias("removed"),
-                                                   F.col("a").alias("remaining")))
-    res = rows[0]
-    for r in rows[1:]:
-        res = res.unionByName(r)
-    return res
+        side = (getattr(cat, t).select(F.lit(t).alias("table_name"), F.lit(1).alias("before"), F.lit(0).alias("after"))
+                .unionByName(getattr(new, t).select(F.lit(t).alias("table_name"), F.lit(0).alias("before"),
+                                                    F.lit(1).alias("after"))))
+        counts = side if counts is None else counts.unionByName(side)
+    totals = counts.groupBy("table_name").agg(F.sum("before").alias("b"), F.sum("after").alias("a"))
+    present = spark.createDataFrame([(t,) for t in Catalog.TABLES], "table_name string")
+    return present.join(totals, "table_name", "left").select(
+        "table_name", (F.coalesce("b", F.lit(0)) - F.coalesce("a", F.lit(0))).cast("bigint").alias("removed"),
+        F.coalesce("a", F.lit(0)).cast("bigint").alias("remaining"))
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what the

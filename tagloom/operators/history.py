@@ -15,6 +15,12 @@ def renames(merged_metrics: DataFrame) -> DataFrame:
         "metric_id", prev.alias("old_uns_path"), F.col("uns_path").alias("new_uns_path"))
 
 
+def _highest(table: DataFrame, column: str) -> int:
+    """The table's highest id (0 when empty): one number, read once, that new
+    ids are counted up from."""
+    return table.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
+
+
 def append_lineage(lineage: DataFrame, renames_df: DataFrame, at=None, batch_start: Column | None = None
                    ) -> DataFrame:
     """New lineage rows: each rename once, unless already recorded for that metric."""
@@ -23,9 +29,9 @@ def append_lineage(lineage: DataFrame, renames_df: DataFrame, at=None, batch_sta
            .join(lineage.select("metric_id", "old_uns_path", "new_uns_path"),
                  ["metric_id", "old_uns_path", "new_uns_path"], "left_anti"))
     now = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
-    base = lineage.agg(F.coalesce(F.max("lineage_id"), F.lit(0)).alias("_base"))
-    return new.crossJoin(F.broadcast(base)).select(
-        (F.col("_base") + 1 + F.monotonically_increasing_id()).alias("lineage_id"),
+    base = _highest(lineage, "lineage_id")
+    return new.select(
+        (F.lit(base) + 1 + F.monotonically_increasing_id()).alias("lineage_id"),
         "metric_id", "old_uns_path", "new_uns_path", now.alias("changed_at"))
 
 
@@ -40,10 +46,10 @@ def append_versions(versions: DataFrame, diffs: DataFrame) -> DataFrame:
     w = Window.partitionBy("metric_id").orderBy("order")
     numbered = (new.join(counts, "metric_id", "left")
                 .withColumn("version_no", F.coalesce("_stored", F.lit(0)) + F.row_number().over(w)))
-    base = versions.agg(F.coalesce(F.max("version_id"), F.lit(0)).alias("_base"))
+    base = _highest(versions, "version_id")
     actor = F.when(is_blank(F.col("changed_by")), F.lit("system")).otherwise(F.col("changed_by"))
-    return numbered.crossJoin(F.broadcast(base)).select(
-        (F.col("_base") + 1 + F.monotonically_increasing_id()).alias("version_id"),
+    return numbered.select(
+        (F.lit(base) + 1 + F.monotonically_increasing_id()).alias("version_id"),
         "metric_id", F.col("version_no").cast("bigint").alias("version_no"), "changed_at",
         actor.alias("changed_by"), "diff")
 

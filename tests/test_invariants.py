@@ -24,3 +24,30 @@ def test_reload_is_a_noop_and_leaves_no_violations(spark, small):
     assert second.catalog.metric_path_lineage.count() == first.catalog.metric_path_lineage.count()
     assert second.catalog.metric_properties.count() == first.catalog.metric_properties.count()
     assert H.check_constraints(first.catalog).count() == before
+
+
+def test_cascade_delete_removes_dependents(spark, small):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tagloom.jobs import reports
+
+    def rows(t):
+        return pq.read_table(os.path.join(small, f"{t}.parquet")).to_pylist()
+
+    devices, metrics = rows("devices"), rows("metrics")
+    device_ids = [devices[0]["device_id"], -1]
+    metric_ids = [m["metric_id"] for m in metrics if m["device_id"] != devices[0]["device_id"]][:2]
+    gone_metrics = {m["metric_id"] for m in metrics if m["device_id"] in device_ids} | set(metric_ids)
+    want = {
+        "devices": sum(d["device_id"] in device_ids for d in devices),
+        "metrics": sum(m["metric_id"] in gone_metrics for m in metrics),
+        "metric_properties": sum(p["metric_id"] in gone_metrics for p in rows("metric_properties")),
+        "metric_versions": sum(v["metric_id"] in gone_metrics for v in rows("metric_versions")),
+        "metric_path_lineage": sum(x["metric_id"] in gone_metrics for x in rows("metric_path_lineage")),
+    }
+    got = {r.table_name: (r.removed, r.remaining)
+           for r in reports.cascade_delete(spark, small, device_ids, metric_ids).collect()}
+    assert {t: v[0] for t, v in got.items()} == want
+    assert got["metrics"][1] == len(metrics) - want["metrics"]

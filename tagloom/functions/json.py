@@ -24,7 +24,7 @@ def literal(kind: Column, long_v: Column, double_v: Column, bool_v: Column, stri
             .when(kind.isin("float", "double"),
                   F.when(F.isnan(double_v) | (F.abs(double_v) == float("inf")), F.lit("null"))
                   .otherwise(double_v.cast("string")))
-            .when(kind == "boolean", F.when(bool_v, "true").otherwise("false"))
+            .when(kind == "boolean", F.when(bool_v, "true").when(~bool_v, "false").otherwise("null"))
             .when(kind == "string", quote(string_v))
             .when(kind.isin("set", "sets"), json_v)
             .otherwise(F.lit("null")))

@@ -51,3 +51,17 @@ def test_cascade_delete_removes_dependents(spark, small):
            for r in reports.cascade_delete(spark, small, device_ids, metric_ids).collect()}
     assert {t: v[0] for t, v in got.items()} == want
     assert got["metrics"][1] == len(metrics) - want["metrics"]
+
+
+def test_lineage_records_each_rename_once(spark):
+    # Merge results made up for the test: a metric keeping its path, one renamed, and one renamed again
+    # to a path already recorded for it.
+    merged = spark.createDataFrame(
+        [(1, "a/b", "a/b"), (2, "a/new", "a/old"), (3, "a/c2", "a/c1"), (3, "a/c2", "a/c1"), (4, "x", " ")],
+        "metric_id bigint, uns_path string, previous_uns_path string")
+    stored = spark.createDataFrame(
+        [(7, 3, "a/c1", "a/c2", None)],
+        "lineage_id bigint, metric_id bigint, old_uns_path string, new_uns_path string, changed_at timestamp")
+    new = H.append_lineage(stored, H.renames(merged), at="2026-03-16 00:00:00").collect()
+    assert [(r.metric_id, r.old_uns_path, r.new_uns_path) for r in new] == [(2, "a/old", "a/new")]
+    assert new[0].lineage_id > 7

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ..functions import changes as CH, json as J
 from ..functions.tagid import tag_id_struct
 from ..functions.text import py_strip
-from ..session import spread
 from .history import latest_versions
 
 ARRIVAL = ("arrived_at", "lsn", "pos")
@@ -17,7 +16,11 @@ ARRIVAL = ("arrived_at", "lsn", "pos")
 def decode_changes(log: DataFrame) -> DataFrame:
     """One row per change of every distinct lsn; invalid JSON gives one
     reject row with a null pos."""
-    distinct = spread(log.dropDuplicates(["lsn"]).select("lsn", "commit_ts", "data"))
+    # Hash the log by lsn to the cluster's parallelism: the dedupe reuses that
+    # partitioning, and the Python decoder after it runs in every task.
+    parallelism = log.sparkSession.sparkContext.defaultParallelism
+    distinct = (log.repartition(parallelism, "lsn").dropDuplicates(["lsn"])
+                .select("lsn", "commit_ts", "data"))
     return distinct.mapInPandas(CH.decode_change_batches, CH.DECODED_DDL)
 
 

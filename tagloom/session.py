@@ -77,6 +77,11 @@ def spread(df):
     already spread, and streaming frames, are returned unchanged."""
     if df.isStreaming:
         return df
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if "Exchange" in plan or "AdaptiveSparkPlan" in plan:
+        # Already shuffled into the session's partitions; asking a shuffled
+        # plan for its partition count would run its stages early.
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

@@ -54,6 +54,11 @@ def dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
     return R.dimension_drift(gated, read_table(spark, folder, "devices"))
 
 
+def version_rate_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per metric update rates from the version trail (see the operator)."""
+    return R.version_rate_profile(read_table(spark, folder, "metric_versions"), read_table(spark, folder, "metrics"))
+
+
 def cascade_delete(spark: SparkSession, folder: str, device_ids=(), metric_ids=()) -> DataFrame:
     """Delete the given ids (none by default) and write the five tables without them."""
     cat = Catalog.read(spark, folder)
@@ -109,3 +114,22 @@ SELECT key, type, count(*) AS properties, count(DISTINCT metric_id) AS metrics,
 FROM (SELECT *, count(DISTINCT type) OVER (PARTITION BY key) AS key_types FROM metric_properties)
 GROUP BY key, type
 """
+
+VERSION_RATE_PROFILE_SQL = """
+WITH v AS (SELECT metric_id, changed_at, diff FROM metric_versions),
+peak AS (
+  SELECT metric_id, max(n) AS peak_per_minute
+  FROM (SELECT metric_id, date_trunc('minute', changed_at) AS m, count(*) AS n FROM v GROUP BY ALL)
+  GROUP BY metric_id),
+k AS (
+  SELECT metric_id, count(DISTINCT key) AS changed_keys
+  FROM (SELECT metric_id, unnest(json_keys(diff::JSON)) AS key FROM v
+        WHERE json_valid(diff) AND json_type(diff::JSON) = 'OBJECT')
+  GROUP BY metric_id),
+p AS (SELECT metric_id, any_value(uns_path) AS uns_path FROM metrics GROUP BY metric_id)
+SELECT t.metric_id, p.uns_path, t.versions, peak.peak_per_minute, coalesce(k.changed_keys, 0) AS changed_keys,
+       t.first_change, t.last_change
+FROM (SELECT metric_id, count(*) AS versions, min(changed_at) AS first_change, max(changed_at) AS last_change
+      FROM v GROUP BY metric_id) t
+JOIN peak USING (metric_id) LEFT JOIN k USING (metric_id) LEFT JOIN p USING (metric_id)
+"""

@@ -100,3 +100,25 @@ def dimension_drift(gated: DataFrame, devices: DataFrame) -> DataFrame:
         F.struct(F.lit(f).alias("field"), F.col(f).alias("stored_value"), F.col("b." + f).alias("birth_value"))
         for f in fields])).alias("x")).select("device_path", "x.*")
     return stacked.filter(~F.col("stored_value").eqNullSafe(F.col("birth_value")))
+
+
+def version_rate_profile(versions: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per metric: versions, the most versions in any one minute, distinct
+    top-level keys changed, and the first and last change.
+
+    Finds metrics that change fast enough to keep a debounce window open or
+    to flood the historian.  Every step is a partial aggregation, so a metric
+    that changes a thousand times a minute is combined map-side."""
+    v = versions.select("metric_id", "changed_at", "diff")
+    per_minute = v.groupBy("metric_id", F.date_trunc("minute", "changed_at").alias("_m")).agg(
+        F.count("*").alias("_n"))
+    peak = per_minute.groupBy("metric_id").agg(F.max("_n").alias("peak_per_minute"))
+    keys = (v.select("metric_id", F.explode(F.expr("json_object_keys(diff)")).alias("key"))
+            .dropDuplicates(["metric_id", "key"]).groupBy("metric_id").agg(F.count("*").alias("changed_keys")))
+    totals = v.groupBy("metric_id").agg(F.count("*").alias("versions"), F.min("changed_at").alias("first_change"),
+                                        F.max("changed_at").alias("last_change"))
+    paths = metrics.select("metric_id", "uns_path").dropDuplicates(["metric_id"])
+    return (totals.join(peak, "metric_id").join(keys, "metric_id", "left").join(paths, "metric_id", "left")
+            .select("metric_id", "uns_path", "versions", "peak_per_minute",
+                    F.coalesce("changed_keys", F.lit(0)).cast("bigint").alias("changed_keys"),
+                    "first_change", "last_change"))

@@ -58,7 +58,3 @@ def tag_id_struct(path: Column) -> Column:
 
 def tag_id(path: Column) -> Column:
     return tag_id_struct(path)["tag_id"]
-
-
-def trimmed_path(path: Column) -> Column:
-    return py_strip(path)

@@ -28,8 +28,3 @@ def is_blank(col: Column) -> Column:
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normalisation (Spark has no built-in for it)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) and not v.isascii() else v)
-
-
-def nfc_if_needed(col: Column) -> Column:
-    """NFC only matters for non-ASCII text; ASCII rows skip the Python worker."""
-    return nfc(col)

@@ -38,14 +38,6 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _batch_writer(sink: str):
-    """foreachBatch body writing each micro-batch to ``sink/batch=<id>``;
-    a replayed batch overwrites its own folder."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-    return write
-
-
 # ------------------------------------------------------------------ scans
 def land_messages(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Copy arriving broker messages, unchanged, to a Parquet sink (exactly once)."""

@@ -152,8 +152,10 @@ def debounce(deduped: DataFrame, gap: int = 180) -> DataFrame:
 
 
 def iso_utc(ts: Column) -> Column:
-    """ISO-8601 UTC text with 'Z'; six fraction digits only when non-zero."""
+    """ISO-8601 UTC text with 'Z'; six fraction digits only when non-zero.
+    The text is UTC whatever the session's time zone."""
     frac = F.unix_micros(ts) % 1_000_000
+    ts = F.to_utc_timestamp(ts, F.current_timezone())
     return F.when(frac == 0, F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")).otherwise(
         F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
 

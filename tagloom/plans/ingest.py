@@ -45,8 +45,13 @@ def gate_metrics(resolved: DataFrame, gated: DataFrame, datatype: str = "infer")
     m = m.withColumn("uns_path", paths.metric_path_under(F.col("device_path"), F.col("resolved_name"))) \
         .filter(F.col("uns_path").isNotNull())
     if datatype == "strict":
-        m = m.filter(F.lit(False))
-    return m.withColumn("catalog_datatype", inferred_datatype()).withColumn(
+        # Strict ingest stores only metrics that declare a textual datatype.
+        # Wire payloads declare numeric datatype codes, so no metric passes.
+        m = m.filter(F.col("datatype").cast("string").rlike("[^0-9]"))
+        chosen = F.col("datatype").cast("string")
+    else:
+        chosen = inferred_datatype()
+    return m.withColumn("catalog_datatype", chosen).withColumn(
         "tag_id", tag_id_struct(F.col("uns_path"))["tag_id"])
 
 

@@ -88,6 +88,10 @@ def alias_miss_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB, over views named after the tables) for the topic
 # jobs; tests compare the jobs with it.
+READ_MESSAGES_SQL = """
+SELECT msg_id, received_at, topic, payload FROM spb_messages
+"""
+
 PARSE_TOPICS_SQL = """
 WITH p AS (SELECT msg_id, string_split(topic, '/') AS parts FROM spb_messages),
 r AS (SELECT *, CASE WHEN len(parts) < 4 THEN 'too_few_parts'

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_output_dir
-from . import decontamination, packing, secrets, token_counts, token_files
+from . import (decontamination, language_model, near_duplicates, packing, quality_rules, secrets, token_counts,
+               token_files, weak_labels)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +47,26 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats ten-word windows of the benchmark."""
     return decontamination.contamination(decontamination.find_benchmark(
         table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether it passes the quality rules."""
+    docs = table(spark, folder, "documents")
+    model = quality_rules.fit_quality_model(docs, table(spark, folder, "labels"))
+    return quality_rules.judge_documents(docs, model)
+
+
+def weakly_labelled_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with the classifier that overlapping rough labellers train."""
+    docs = table(spark, folder, "documents")
+    return weak_labels.score_documents(docs, weak_labels.fit_scorer(docs, table(spark, folder, "labels")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a backoff model that six sevenths of them train."""
+    return language_model.score_documents(table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.group_near_duplicates(table(spark, folder, "documents"), threshold=0.8)

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_output_dir
-from . import (decontamination, language_model, near_duplicates, packing, quality_rules, secrets, token_counts,
-               token_files, weak_labels)
+from . import (decontamination, language_model, near_duplicates, packing, quality_rules,
+               repeated_passages, secrets, token_counts, token_files, weak_labels)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates.group_near_duplicates(table(spark, folder, "documents"), threshold=0.8)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without strings of 200 bytes that occur more than once."""
+    return repeated_passages.remove_repeats(table(spark, folder, "documents"), length=200, texts=False).drop("text")

@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from .bitmap import may_match
 from .components import connected_components
 from .rows import id_and_text, plain_words, slices, staged
 
@@ -144,8 +145,8 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
 
 def verified_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose texts are at least ``threshold`` similar."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = staged(id_and_text(docs).join(nodes, "doc_id", "left_semi"), "near_duplicates")
+    nodes = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near_duplicates")
+    texts = staged(id_and_text(docs).filter(may_match(nodes, "doc_id")).join(nodes, "doc_id", "left_semi"), "near_duplicates")
 
     def verify(batches):
         last, counts = None, None

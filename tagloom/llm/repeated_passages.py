@@ -27,11 +27,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from .bitmap import bitmap_of, in_bitmap, may_match
 from .near_duplicates import mix
 from .rows import id_and_text, staged
 
-#: 64-bit words of the bitmap that spares most unique keys a shuffle: 16 MB, whatever the input.
-BITMAP_WORDS = 1 << 21
 SLICE_BYTES = 1 << 20
 RUN_DDL = "doc_id bigint, text_hash bigint, core bigint, whole bigint, place bigint, first int, last int"
 _PLACE = np.uint64((1 << 28) - 1)
@@ -121,23 +120,6 @@ def _parts(batches, length: int):
             begin = stop
 
 
-def bitmap_of(keys: DataFrame) -> np.ndarray:
-    """A bitmap with one bit set for each key of the only column.  It has the same
-    size for any number of keys, and serves to drop rows that surely have no
-    partner; an exact join or count always follows."""
-    key = F.col(keys.columns[0])
-    words = keys.groupBy(F.pmod(key, F.lit(BITMAP_WORDS)).alias("word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, cast(pmod(shiftright(`{keys.columns[0]}`, 40), 64) AS int)))").alias("bits")).toPandas()
-    out = np.zeros(BITMAP_WORDS, np.int64)
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return out
-
-
-def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    keys = keys.view(np.int64)
-    return (bitmap[keys % BITMAP_WORDS] >> ((keys >> 40) % 64)) & 1 == 1
-
-
 def keyed(docs: DataFrame) -> DataFrame:
     """Documents under their id (-1 for none) and a hash of their text."""
     return id_and_text(docs).select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"),
@@ -201,5 +183,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, core: int | None = None,
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), *[pa.int64()] * 3, pa.string()))],
                 names=["doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return keyed(docs).join(spans, ["doc_id", "text_hash"], "left").select(
-        "doc_id", "text", "spans", "no_id").mapInArrow(cut, REMOVED_DDL)
+    key = ["doc_id", "text_hash"]
+    rows = keyed(docs).withColumn("hit", may_match(spans.select(*key), *key))
+    with_spans = rows.filter("hit").join(spans, key, "left").select("doc_id", "text", "spans", "no_id")
+    others = rows.filter("NOT hit").select("doc_id", "text", F.lit(None).cast("array<array<int>>").alias("spans"), "no_id")
+    return with_spans.union(others).mapInArrow(cut, REMOVED_DDL)

@@ -49,7 +49,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS)
                 [part["bad"], pa.array([document_stats(t, flags)[1] for t in texts], pa.list_(pa.float64()))],
                 names=["bad", "stats"])
 
-    fitted = sample.mapInArrow(stats, "bad int, stats array<double>").toPandas()
+    fitted = sample.mapInArrow(stats, "bad int, stats array<double>").toArrow().to_pandas()
     x = np.array(fitted["stats"].tolist()).reshape(-1, len(SHARES))
     order = np.lexsort(x.T)  # the same forest whatever order the rows come in
     return QualityModel(fit_forest(x[order], fitted["bad"].to_numpy(float)[order], RISING), flags)

@@ -107,7 +107,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Line
                  pa.array([sorted(hashed_features(t, known)) for t in part], pa.list_(pa.int32()))],
                 names=["stats", "buckets"])
 
-    fitted = chosen.mapInArrow(features, "stats array<double>, buckets array<int>").toPandas()
+    fitted = chosen.mapInArrow(features, "stats array<double>, buckets array<int>").toArrow().to_pandas()
     ballots = votes(np.array(fitted["stats"].tolist()).reshape(-1, len(SHARES)))
     posterior, hits, alarms = estimate_labels(ballots)
     return LinearScorer(*train_scorer(fitted["buckets"].tolist(), ballots, posterior), flags, hits, alarms)

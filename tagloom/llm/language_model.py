@@ -94,7 +94,6 @@ class BackoffAutomaton:
     """State 0 has no history.  ``arcs`` lead from a state and a common word to
     what the longer history adds to the word's unigram log-probability and to
     the next state."""
-    common: dict[bytes, int]
     starts: list[int]
     arcs: dict[tuple[int, int], tuple[float, int]] = field(default_factory=dict)
     failure: list[tuple[float, int]] = field(default_factory=lambda: [(0.0, 0)])
@@ -116,7 +115,7 @@ class BackoffAutomaton:
         return total
 
 
-def build_automaton(common: dict[bytes, int], unigrams: list[int], tokens: int, vocabulary: int,
+def build_automaton(unigrams: list[int], tokens: int, vocabulary: int,
                     sequences: dict[tuple[int, ...], int]) -> BackoffAutomaton:
     """From counts of common words and of kept sequences (of two and three).
     Probabilities of all words after any history add up to one."""
@@ -141,7 +140,7 @@ def build_automaton(common: dict[bytes, int], unigrams: list[int], tokens: int,
             history = history[1:]
         return state[history]
 
-    out = BackoffAutomaton(common, [longest((w,)) for w in range(len(unigrams))] + [0])
+    out = BackoffAutomaton([longest((w,)) for w in range(len(unigrams))] + [0])
     for h in histories:
         kept = sum(probability(w, h) for w in followers[h])
         below = sum(probability(w, h[1:]) for w in followers[h])
@@ -201,7 +200,7 @@ def score_documents(docs: DataFrame, held_out: Callable[[int | None], bool] = he
     frequent = totals.filter((F.col("total") >= common_share * tokens) & (F.col("word") != F.lit(END))).orderBy(
         F.desc("total"), "word").collect()
     common = {bytes(r.word): i for i, r in enumerate(frequent)}
-    automaton = build_automaton(common, [r.total for r in frequent], tokens, vocabulary,
+    automaton = build_automaton([r.total for r in frequent], tokens, vocabulary,
                                 count_sequences(chunks, common, kept_share * tokens))
     sent = spark.sparkContext.broadcast(automaton)
 
@@ -212,13 +211,14 @@ def score_documents(docs: DataFrame, held_out: Callable[[int | None], bool] = he
                 row = batch.slice(i, 1)
                 sizes = row["sizes"].flatten().to_numpy()
                 ids = np.frombuffer(row["ids"][0].as_py(), np.int32)
-                seen = np.zeros(len(row["words"].flatten()), np.int64)
+                seen, common_of = np.zeros(ids.max() + 1, np.int64), np.full(ids.max() + 1, -1)
                 known = row["known"].flatten()
                 if known is not None and len(known):
-                    seen[known.field("place").to_numpy()] = known.field("total").to_numpy()
+                    place = known.field("place").to_numpy()
+                    seen[place] = known.field("total").to_numpy()
+                    common_of[place] = known.field("common").to_numpy()
                 starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
                 base = np.add.reduceat(np.log10((seen + 1) / (tokens + vocabulary + 1))[ids], starts)
-                common_of = np.fromiter((model.common.get(w, -1) for w in row["words"].flatten().to_pylist()), np.int64)
                 text = common_of[ids]
                 extra = np.array([model.extra(text[a:a + n].tolist()) for a, n in zip(starts, sizes)])
                 yield pa.RecordBatch.from_arrays(
@@ -227,7 +227,9 @@ def score_documents(docs: DataFrame, held_out: Callable[[int | None], bool] = he
                      pa.array(np.full(len(sizes), tokens, np.int64)), pa.array(base), pa.array(base + extra)],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
+    numbers = spark.createDataFrame(list(common.items()), "word binary, common int")
+    totals = totals.join(F.broadcast(numbers), "word", "left").fillna(-1, ["common"])
     known = words.select("chunk", "place", "word").join(totals, "word").groupBy("chunk").agg(
-        F.collect_list(F.struct("place", "total")).alias("known"))
-    return (chunks.drop("counts").join(known, "chunk", "left")
-            .select("doc_ids", "learned", "sizes", "ids", "words", "known").mapInArrow(run, SCORE_DDL))
+        F.collect_list(F.struct("place", "total", "common")).alias("known"))
+    return (chunks.select("chunk", "doc_ids", "learned", "sizes", "ids").join(known, "chunk", "left")
+            .drop("chunk").mapInArrow(run, SCORE_DDL))

@@ -35,7 +35,7 @@ def test_unigram_part_matches_plain_counts(spark, odd_docs, odd_texts, no_docs):
 
 def test_probabilities_after_every_history_add_up_to_one():
     unigrams, sequences = [50, 30, 20], {(0, 1): 20, (1, 2): 10, (0, 0): 5, (0, 1, 2): 8, (0, 0, 1): 3}
-    model = lm.build_automaton({b"a": 0, b"b": 1, b"c": 2}, unigrams, 140, 10, sequences)
+    model = lm.build_automaton(unigrams, 140, 10, sequences)
     single = [(n + 1) / 151 for n in unigrams]
     for history in ([], [0], [1], [2], [0, 1], [0, 0], [1, 2], [2, 0]):
         before = model.extra(history)

@@ -30,6 +30,12 @@ def literal(kind: Column, long_v: Column, double_v: Column, bool_v: Column, stri
             .otherwise(F.lit("null")))
 
 
+def number(value: Column) -> Column:
+    """A JSON number; NaN and infinities, which JSON lacks, as strings."""
+    text = value.cast("string")
+    return F.when(F.isnan(value) | (F.abs(value) == float("inf")), quote(text)).otherwise(text)
+
+
 def object_from_entries(entries: Column) -> Column:
     """``{"k": v, ...}`` from array<struct<key, json>> in array order."""
     return F.concat(F.lit("{"), F.array_join(

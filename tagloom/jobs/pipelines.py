@@ -10,7 +10,7 @@ from ..plans import ingest as I, sync as S
 from ..session import new_output_dir
 from ..sources import sinks
 from ..sources.messages import read_messages
-from ..sources.tables import Catalog, read_table, table_path
+from ..sources.tables import Catalog, read_table, stage, table_path
 from ..functions.tagid import tag_id_struct
 
 SEND_AT = "2026-03-16 00:00:00"
@@ -45,26 +45,40 @@ def sync_changes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/requests")
 
 
+def synced_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Run change sync and show, per changed metric, the versions that were sent
+    and the value that each property ends up with on the historian."""
+    out = new_output_dir(spark, "synced_metrics")
+    requests = S.sync(read_table(spark, folder, "change_log"), read_table(spark, folder, "metrics"),
+                      read_table(spark, folder, "metric_versions"), f"{out}/diffs", at=SEND_AT)
+    requests.write.parquet(f"{out}/requests")
+    return S.synced_state(spark, f"{out}/diffs", read_table(spark, folder, "metrics"))
+
+
 def write_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Audit dump of every decoded frame, one JSON line per frame by topic."""
     msgs = _messages(spark, folder)
     parsed = M.parse_topics(msgs).filter(F.col("reject_reason").isNull())
-    dec = M.decode_chunks(parsed, keep=A.TOPIC_COLUMNS).persist()
+    out = new_output_dir(spark, "write_frames")
+    dec = stage(M.decode_chunks(parsed, keep=A.TOPIC_COLUMNS).filter("ok"), f"{out}/decoded")
     res = A.resolve_aliases(A.topic_metrics(msgs, dec))
+    parts = dec.select("msg_id", F.explode("metrics").alias("m")).select(
+        "msg_id", "m.pos", F.col("m.prop_keys").alias("property_keys"), F.col("m.prop_values").alias("property_values"))
     path = paths.metric_path(F.col("group_id"), F.col("edge"), F.col("device"), F.col("resolved_name"))
     metric = F.struct(
         F.col("resolved_name").alias("name"), "value_kind", F.col("value_long").cast("string").alias("value_long"),
         "value_double", "value_bool", "value_string", F.base64("value_bytes").alias("value_bytes"),
         "datatype", F.col("ts_ms").cast("string").alias("ts"), path.alias("uns_path"),
-        tag_id_struct(path)["tag_id"].alias("tag_id"))
-    per = res.groupBy("msg_id").agg(F.array_sort(F.collect_list(F.struct("pos", metric.alias("m")))).alias("ms"))
-    frames = per.join(parsed.select("msg_id", "topic", "group_id", "edge", "device"), "msg_id").select(
+        tag_id_struct(path)["tag_id"].alias("tag_id"), "property_keys", "property_values", "dataset")
+    per = res.join(parts, ["msg_id", "pos"], "left").groupBy("msg_id").agg(
+        F.array_sort(F.collect_list(F.struct("pos", metric.alias("m")))).alias("ms"))
+    frames = dec.select("msg_id").distinct().join(
+        parsed.select("msg_id", "topic", "group_id", "edge", "device"), "msg_id").join(per, "msg_id", "left").select(
         "msg_id", "topic",
         paths.device_path(F.col("group_id"), F.col("edge"), F.col("device")).alias("device_uns_path"),
         F.transform("ms", lambda x: x["m"]).alias("metrics"))
-    out = new_output_dir(spark, "write_frames")
-    sinks.write_frames(frames, out)
-    return spark.read.text(out).select("topic_slug", "value")
+    sinks.write_frames(frames, f"{out}/frames")
+    return spark.read.text(f"{out}/frames").select("topic_slug", "value")
 
 
 def write_diffs(spark: SparkSession, folder: str) -> DataFrame:

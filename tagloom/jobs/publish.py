@@ -38,6 +38,18 @@ def build_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _requests(spark, folder)[0]
 
 
+def split_requests(spark: SparkSession, folder: str, max_bytes: int = 2_000) -> DataFrame:
+    """Which part of its batch carries each diff when bodies may have ``max_bytes``.
+    Diffs that are too large alone are written as dead letters."""
+    diffs = _diffs(spark, folder)
+    out = new_output_dir(spark, "split_requests")
+    P.split_requests(P.encode_entries(diffs, at=SEND_AT), P.assign_batches(diffs), max_bytes=max_bytes).write.parquet(
+        f"{out}/parts")
+    parts = spark.read.parquet(f"{out}/parts")
+    parts.filter("status = 'oversize'").select("payload_id", "lane", "batch_no").write.parquet(f"{out}/dead_letters")
+    return parts.select("payload_id", "lane", "batch_no", "part_no", "status")
+
+
 def route_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome per request; dead letters (one per diff) are written alongside."""
     batches = P.assign_batches(_diffs(spark, folder))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ..functions import changes as CH, json as J
 from ..functions.tagid import tag_id_struct
 from ..functions.text import py_strip
-from .history import latest_versions
+from .history import has_entries, latest_versions
 
 ARRIVAL = ("arrived_at", "lsn", "pos")
 
@@ -49,6 +49,23 @@ def enrich_changes(keyed: DataFrame, metrics: DataFrame, versions: DataFrame) ->
         "commit_ts")
 
 
+def version_events(keyed: DataFrame, metrics: DataFrame, versions: DataFrame) -> DataFrame:
+    """Like ``enrich_changes``, with every version that has a non-empty diff
+    instead of the newest one.  However often the log names a metric, its
+    versions arrive once, with its first change.  On a stream they come with
+    every change, and ``dedupe_events`` keeps the first."""
+    at = F.struct("commit_ts", "lsn", "pos")
+    named = (keyed.select("metric_id", at.alias("at")) if keyed.isStreaming
+             else keyed.groupBy("metric_id").agg(F.min(at).alias("at")))
+    full = versions.filter(has_entries(F.col("diff")))
+    ev = named.join(metrics.select("metric_id", "uns_path", "tag_id"), "metric_id").join(full, "metric_id")
+    return ev.select(
+        "at.lsn", "at.pos", F.concat_ws(":", F.col("metric_id").cast("string"), F.col("version_id").cast("string"))
+        .alias("event_id"), "metric_id", "uns_path", "tag_id", F.col("version_id").alias("version"),
+        F.col("changed_by").alias("actor"), J.object_entries(F.col("diff")).alias("changes"), "changed_at",
+        "at.commit_ts")
+
+
 def dedupe_events(events: DataFrame) -> DataFrame:
     """The first arrival of every event_id, all columns as landed."""
     cols = [c for c in events.columns if c != "event_id"]

@@ -75,7 +75,7 @@ def split_hierarchy(edits: DataFrame, country: str = "TestCountry", business_uni
 
 def typed_json(t: Column, lng: Column, dbl: Column, b: Column, s: Column) -> Column:
     return (F.when(t.isin("int", "long"), lng.cast("string"))
-            .when(t == "double", dbl.cast("string"))
+            .when(t == "double", J.number(dbl))
             .when(t == "boolean", F.when(b, "true").when(~b, "false").otherwise("null"))
             .otherwise(J.quote(s)))
 

@@ -141,6 +141,12 @@ def check_constraints(catalog) -> DataFrame:
     return res.distinct()
 
 
+def has_entries(diff: Column) -> Column:
+    """Whether a diff is a non-empty JSON object."""
+    schema = F.schema_of_variant(F.try_parse_json(diff))
+    return F.coalesce(schema.startswith("OBJECT<") & (schema != "OBJECT<>"), F.lit(False))
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Newest version per metric with the previous id; no row when the newest
     diff is not a non-empty JSON object.
@@ -150,9 +156,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     one task: the newest row per metric, then the highest id below it."""
     top = versions.groupBy("metric_id").agg(
         F.max_by(F.struct("version_id", "changed_at", "changed_by", "diff"), F.col("version_id")).alias("t"))
-    schema = F.expr("schema_of_variant(try_parse_json(diff))")
-    is_obj = schema.startswith("OBJECT<") & (schema != "OBJECT<>")
-    top = top.select("metric_id", "t.*").filter(F.coalesce(is_obj, F.lit(False)))
+    top = top.select("metric_id", "t.*").filter(has_entries(F.col("diff")))
     below = versions.select("metric_id", "version_id").join(
         top.select("metric_id", F.col("version_id").alias("_top")), "metric_id")
     prev = (below.filter(F.col("version_id") < F.col("_top")).groupBy("metric_id")

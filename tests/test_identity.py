@@ -50,14 +50,14 @@ def test_device_path_needs_group_and_edge(spark):
 
 def test_tag_ids_escape_and_checksum(spark):
     rows = _one(spark, tag_id_struct, [
-        "Outão/Raw Mill/RM-1/ΣCurrent",
+        "Ovalão/Raw Mill/RM-1/ΣCurrent",
         "Plant/Line/Metric%Value",
         "a°/b\U0001F600",
         "Plant//Line/Metric",
         "   ",
-        "Secil/Plant/Line/Metric",
+        "Velmora/Plant/Line/Metric",
     ])
-    assert (rows[0].tag_id, rows[0].escapes) == ("Outão.Raw Mill.RM-1.ΣCurrent", 0)
+    assert (rows[0].tag_id, rows[0].escapes) == ("Ovalão.Raw Mill.RM-1.ΣCurrent", 0)
     assert (rows[1].tag_id, rows[1].escapes) == ("Plant.Line.Metric_x0025Value", 1)
     assert (rows[2].tag_id, rows[2].escapes) == ("a_x00B0.b_x1F600", 2)
     assert rows[3].tag_id == "Plant.Line.Metric"

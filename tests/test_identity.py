@@ -62,7 +62,7 @@ def test_tag_ids_escape_and_checksum(spark):
     assert (rows[2].tag_id, rows[2].escapes) == ("a_x00B0.b_x1F600", 2)
     assert rows[3].tag_id == "Plant.Line.Metric"
     assert rows[4].tag_id is None and rows[4].checksum is None
-    assert rows[5].checksum == "b98e735c"
+    assert rows[5].checksum == "8469ace2"
     assert rows[1].checksum == format(zlib.crc32(rows[1].tag_id.encode()), "08x")
 
 

@@ -10,8 +10,14 @@ leaves it as soon as it is alone:
    occurs once are unique.  About one byte in fifty starts an anchor.
 2. Anchors that occur again are grouped by all the text that their windows
    span.  In a group of two or more, every window is repeated.
-3. What is left lies where copies begin, end or differ.  There each window is
-   grouped by itself, with those of one member of every group around the same anchor.
+3. What is left lies where copies begin, end or differ.  There the windows of an
+   anchor are cut into blocks.  If the text that all windows of a block share
+   occurs once, they are unique; if all the text that they span occurs again,
+   they are repeated.
+4. Blocks that neither test settles are cut into single windows.
+
+From each group that is found repeated, one member takes part in the next step
+if others around the same text do, so that no partner is missed.
 
 Groups are only counted, never gathered, so one passage may be in any number of
 documents.
@@ -32,7 +38,9 @@ from .near_duplicates import mix
 from .rows import id_and_text, staged
 
 SLICE_BYTES = 1 << 20
-RUN_DDL = "doc_id bigint, text_hash bigint, core bigint, whole bigint, place bigint, first int, last int"
+#: Windows per block in the steps after the first.
+BLOCKS = (12, 1)
+RUN_DDL = "doc_id bigint, text_hash bigint, shared bigint, whole bigint, place bigint, first int, last int"
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -82,28 +90,46 @@ def window_runs(data: np.ndarray, ends: np.ndarray, length: int, core: int):
     return hashed, doc[first], first, last, anchor[first], grams[anchor[first]]
 
 
-def _runs(length: int, core: int, cores=None, places=None):
-    """A step from documents to runs of windows.  With a bitmap of ``cores`` or
-    ``places`` only runs found there come out, in the second case as single windows."""
+def _blocks(first: np.ndarray, last: np.ndarray, anchor: np.ndarray, size: int, widest: int):
+    """Cut runs of windows into blocks of ``size``, counted from the anchor
+    backwards: the run of each block, its first and last window, and the nearest
+    and farthest window that such a block can have."""
+    near = (anchor - last) // size
+    n = (anchor - first) // size - near + 1
+    run = np.repeat(np.arange(len(n)), n)
+    number = near[run] + np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+    start = anchor[run]
+    nearest, farthest = start - number * size, start - np.minimum(number * size + size - 1, widest)
+    return run, np.maximum(first[run], farthest), np.minimum(last[run], nearest), nearest, farthest
+
+
+def _runs(length: int, core: int, cores=None, places=()):
+    """A step from documents to runs of windows, with hashes of the text that
+    they share and of all that they span.  With a bitmap of ``cores`` only runs
+    around those come out.  Each bitmap of ``places`` picks runs and cuts them into smaller blocks."""
     def run(batches):
         for part, ends in _parts(batches, length):
             data = np.frombuffer(b"".join(part["text"].cast(pa.binary()).to_pylist()), np.uint8)
             hashed, doc, first, last, anchor, grams = window_runs(data, ends, length, core)
             ids, texts = (part[c].to_numpy(zero_copy_only=False).view(np.uint64) for c in ("doc_id", "text_hash"))
             offset = np.concatenate([[0], ends[:-1]])
-            place = mix(mix(ids[doc] + mix(texts[doc])) + (first - offset[doc]).astype(np.uint64))
-            if cores is not None or places is not None:
-                keep = in_bitmap(cores.value, grams) if places is None else in_bitmap(places.value, place)
-                doc, first, last, anchor, grams, place = (x[keep] for x in (doc, first, last, anchor, grams, place))
-            if places is not None:
-                n = last - first + 1
-                at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                doc, anchor, grams, place, first, last = *(np.repeat(x, n) for x in (doc, anchor, grams, place)), at, at
+            names = mix(ids + mix(texts))
+            if cores is not None:
+                keep = in_bitmap(cores.value, grams)
+                doc, first, last, anchor, grams = (x[keep] for x in (doc, first, last, anchor, grams))
+            shared, place = grams, mix(names[doc] + (first - offset[doc]).astype(np.uint64))
+            for size, picked in zip(BLOCKS, places):
+                keep = in_bitmap(picked.value, place)
+                doc, first, last, anchor, grams = (x[keep] for x in (doc, first, last, anchor, grams))
+                at, first, last, nearest, farthest = _blocks(first, last, anchor, size, length - core)
+                doc, anchor, grams = doc[at], anchor[at], grams[at]
+                shared = mix(hashed.part(nearest, farthest + length) + (anchor - nearest).astype(np.uint64))
+                place = mix(names[doc] + (first - offset[doc]).astype(np.uint64))
             whole = mix(mix(hashed.part(first, last + length) + (anchor - first).astype(np.uint64)) + grams)
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(x.view(np.int64)) for x in (ids[doc], texts[doc], grams, whole, place)),
+                [*(pa.array(x.view(np.int64)) for x in (ids[doc], texts[doc], shared, whole, place)),
                  *(pa.array((x - offset[doc]).astype(np.int32)) for x in (first, last))],
-                names=["doc_id", "text_hash", "core", "whole", "place", "first", "last"])
+                names=["doc_id", "text_hash", "shared", "whole", "place", "first", "last"])
     return run
 
 
@@ -133,19 +159,20 @@ def repeated_spans(docs: DataFrame, length: int = 200, core: int | None = None)
     core = core or max(1, length - 95)
     send = docs.sparkSession.sparkContext.broadcast
     texts = keyed(docs).select("doc_id", "text_hash", "text")
-    key = ["core", "whole"]
-
-    cores = texts.mapInArrow(_runs(length, core), RUN_DDL).groupBy("core").count().filter("count > 1")
-    runs = staged(texts.mapInArrow(_runs(length, core, send(bitmap_of(cores.select("core")))), RUN_DDL), "repeated_runs")
-    groups = staged(runs.groupBy(*key).agg(F.count("*").alias("n"), F.min("place").alias("place")), "repeated_groups")
-    mixed = groups.groupBy("core").count().filter("count > 1").select("core")
-    places = groups.join(mixed, "core").select("place")
-    windows = staged(texts.mapInArrow(_runs(length, core, places=send(bitmap_of(places))), RUN_DDL)
-                     .select("doc_id", "text_hash", *key, "first", "last"), "repeated_windows")
-    again = windows.groupBy(*key).count().filter("count > 1").select(*key)
-    found = runs.join(groups.filter("n > 1").select(*key), key).select("doc_id", "text_hash", "first", "last").union(
-        windows.join(again, key).select("doc_id", "text_hash", "first", "last"))
-    return found.distinct().groupBy("doc_id", "text_hash").agg(
+    key = ["shared", "whole"]
+
+    cores = texts.mapInArrow(_runs(length, core), RUN_DDL).groupBy("shared").count().filter("count > 1")
+    cores = send(bitmap_of(cores.select("shared")))
+    places, found = [], []
+    for _ in range(len(BLOCKS) + 1):
+        runs = staged(texts.mapInArrow(_runs(length, core, cores, places), RUN_DDL), "repeated_runs")
+        groups = runs.groupBy(*key).agg(F.count("*").alias("n"), F.min("place").alias("place"))
+        if len(places) < len(BLOCKS):
+            groups = staged(groups, "repeated_groups")
+            mixed = groups.groupBy("shared").count().filter("count > 1").select("shared")
+            places = [*places, send(bitmap_of(groups.join(mixed, "shared").select("place")))]
+        found.append(runs.join(groups.filter("n > 1").select(*key), key).select("doc_id", "text_hash", "first", "last"))
+    return functools.reduce(DataFrame.union, found).distinct().groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.array("first", F.col("last") + length)).alias("spans"))
 
 

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 from array import array
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 800_000
+#: Words that show whether a tokenizer lower-cases letters and parts them from punctuation.
+PROBES = ('("Été."', "Straße),", "RIVER!?", "dogs'", "[ÀÞæ]")
 
 
 class TextEncoder(dict):
@@ -17,7 +21,9 @@ class TextEncoder(dict):
 
     A tokenizer that gives no token for white space treats each word by
     itself, so the ids of a text are those of its words put together.  Words
-    repeat far more often than texts, and each is encoded once.  Any other
+    repeat far more often than texts, and each is encoded once.  If the
+    tokenizer also lower-cases letters and parts them from punctuation, a new
+    word takes the ids of its letters from other spellings of it.  Any other
     tokenizer gets whole texts.
     """
 
@@ -29,6 +35,12 @@ class TextEncoder(dict):
         self.tokenizer.no_padding()
         self.limit = limit
         self.by_word = not self.tokenizer.encode(" \n \t", add_special_tokens=False).ids
+        self.letters = Tokenizer(self.tokenizer.model)  # for lower-case letters alone, which need no other step
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.by_letters = True
+        self._learn(PROBES)
+        self.by_letters = [self[w] for w in PROBES] == self._ids(PROBES)
+        self.clear()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
@@ -39,11 +51,31 @@ class TextEncoder(dict):
         if len(self) + len(new) > self.limit:
             self.clear()
             new = list(distinct)
-        self.update(zip(new, self._ids(new)))
+        self._learn(new)
         return [b"".join(map(self.__getitem__, w)) for w in words]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn(self, words: list[str]) -> None:
+        whole, parted = [], []
+        for word in words:
+            core = word.strip(string.punctuation) if self.by_letters else ""
+            # Letters up to U+00FF have one form and one lower case.  An apostrophe or a bar before them may start
+            # a contraction or belong to a special token.
+            if core.isalpha() and max(core) < "\u0100":
+                before, _, after = word.partition(core)
+                if before[-1:] not in ("'", "|"):
+                    parted.append((word, before, core.lower(), after))
+                    continue
+            whole.append(word)
+        cores = [c for c in {p[2] for p in parted} if c not in self]
+        self.update(zip(cores, self._ids(cores, self.letters)))
+        whole += [m for m in {m for p in parted for m in (p[1], p[3])} if m not in self]
+        self.update(zip(whole, self._ids(whole)))
+        for word, before, core, after in parted:
+            self[word] = self[before] + self[core] + self[after]
+
+    def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
 
 
 @functools.lru_cache(maxsize=2)

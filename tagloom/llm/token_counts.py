@@ -116,7 +116,8 @@ class PrefixCounter(dict):
         return counts
 
     def __missing__(self, word: str) -> int:
-        total = self.table(word)[-1]
+        pieces = self.piece.findall(word)  # most are known from other words
+        total = self.table(word)[-1] if len(pieces) < 2 else sum(map(self.__getitem__, pieces))
         if len(self) >= self.limit:
             self.clear()
         if len(word) < 100:

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tagloom.llm import packing, token_counts, token_files
+from tagloom.llm.encoding import TextEncoder
 from tagloom.session import new_output_dir
 
 
@@ -93,3 +94,13 @@ def test_sum_of_squares_fills_sequences_well():
     lengths = np.sort(np.minimum(rng.lognormal(6.5, 1, 5000).astype(int) + 1, 4096))[::-1]
     sequence, _ = packing.sum_of_squares(lengths, 4096)
     assert sequence.max() + 1 <= 1.01 * np.ceil(lengths.sum() / 4096)
+
+
+def test_words_give_the_tokenizers_own_ids(tokenizers_dir):
+    path = f"{tokenizers_dir}/word_bpe_49k.json"
+    texts = ["'s 'street ''tis 's'S ('re) we'Re dogs'", "<|endoftext|> <|startoftext|>, x<|endoftext|>y |a|",
+             "µm ªº ÿŸ İI ǅ Σας été, (Été.)", "_a_ a_b 7up! \x85 \xa0x\x1cy,", "", "\n"]
+    encoder, plain = TextEncoder(path), Tokenizer.from_file(path)
+    want = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == want
+    assert encoder.encode(texts[::-1]) == want[::-1]  # now from memory

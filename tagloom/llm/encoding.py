@@ -55,18 +55,21 @@ class TextEncoder(dict):
         return [b"".join(map(self.__getitem__, w)) for w in words]
 
     def _learn(self, words: list[str]) -> None:
-        whole, parted = [], []
+        whole, cores, parted = [], set(), []
         for word in words:
-            core = word.strip(string.punctuation) if self.by_letters else ""
             # Letters up to U+00FF have one form and one lower case.  An apostrophe or a bar before them may start
             # a contraction or belong to a special token.
-            if core.isalpha() and max(core) < "\u0100":
+            if self.by_letters and word.islower() and word.isalpha() and (word.isascii() or max(word) < "\u0100"):
+                cores.add(word)
+                continue
+            core = word.strip(string.punctuation) if self.by_letters else ""
+            if core.isalpha() and (core.isascii() or max(core) < "\u0100"):
                 before, _, after = word.partition(core)
                 if before[-1:] not in ("'", "|"):
                     parted.append((word, before, core.lower(), after))
                     continue
             whole.append(word)
-        cores = [c for c in {p[2] for p in parted} if c not in self]
+        cores = [c for c in cores.union(p[2] for p in parted) if c not in self]
         self.update(zip(cores, self._ids(cores, self.letters)))
         whole += [m for m in {m for p in parted for m in (p[1], p[3])} if m not in self]
         self.update(zip(whole, self._ids(whole)))

@@ -48,7 +48,8 @@ def extract_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gate_frames(spark: SparkSession, folder: str) -> DataFrame:
-    return M.gate_frames(M.frames(_messages(spark, folder))).select(
+    messages = _messages(spark, folder)
+    return M.gate_frames(M.frames(messages), M.parse_topics(messages)).select(
         "msg_id", "accepted", "reject_reason", "device_path")
 
 

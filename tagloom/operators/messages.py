@@ -188,14 +188,15 @@ def frames(messages: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     return parsed.join(dims, "msg_id")
 
 
-def gate_frames(frames_df: DataFrame) -> DataFrame:
+def gate_frames(frames_df: DataFrame, topics: DataFrame | None = None) -> DataFrame:
     """Accept frames with a device, a device path and all three dimensions;
     ``reject_reason`` names the first failed check.
 
     Paths are derived once per distinct (group, edge, device), a small table
     next to the frames, and joined back null-safely, so the Python NFC step
-    runs per device instead of per message."""
-    triples = frames_df.select("group_id", "edge", "device").distinct()
+    runs per device instead of per message.  ``topics``, the parsed topics of
+    the same messages, names the devices without decoding payloads again."""
+    triples = (frames_df if topics is None else topics).select("group_id", "edge", "device").distinct()
     known = triples.select(
         F.col("group_id").alias("_g"), F.col("edge").alias("_e"), F.col("device").alias("_d"),
         paths.device_path(F.col("group_id"), F.col("edge"), F.col("device")).alias("device_path"))

@@ -7,9 +7,10 @@ more, not one for each repetition.  The earliest points, about nine for each
 place of the signature, settle it, and later ones are never drawn.  Two
 signatures agree in a place with a probability equal to the similarity.
 
-Documents that agree in a whole band of places meet, and the overlap of their
-multisets decides.  Within a band's bucket each document is compared with two of
-its members, others in each band, never with all.
+Documents that agree in a whole band of places meet in a bucket, and the overlap
+of their multisets decides.  Each is first compared with a few members of its
+buckets, which settles most groups.  Then every pair that shares a bucket but no
+group yet is compared, so that no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ BANDS, BAND_ROWS = 25, 5
 #: With this many points per place on average, about one document in fifty needs a second, longer draw.
 POINTS_PER_PLACE = 9.0
 REMEMBERED_WORDS = 500_000
+#: Documents that a task compares with as many others at a time; a long one counts once more per 4,096 shingles.
+CELL = 256
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -117,7 +120,8 @@ def band_keys(times: np.ndarray, bands: int) -> np.ndarray:
 
 
 def sign_documents(docs: DataFrame, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
-    """``doc_id``, ``content`` (a digest that equal texts share; null without words) and the ``bands`` of the signature."""
+    """``doc_id``, ``content`` (a digest that equal texts share; null without words),
+    ``load`` (what the text counts towards ``CELL``) and the ``bands`` of the signature."""
     def sign(batches):
         for part, texts in slices(batches):
             multisets = [shingle_counts(t) for t in texts]
@@ -126,27 +130,44 @@ def sign_documents(docs: DataFrame, bands: int = BANDS, band_rows: int = BAND_RO
                 [part["doc_id"],
                  pa.array([xxhash.xxh3_128_digest(t.encode("utf-8", "surrogatepass")) if len(m[0]) else None
                            for t, m in zip(texts, multisets)], pa.binary()),
+                 pa.array([1 + len(m[0]) // 4096 for m in multisets], pa.int64()),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * bands, pa.int32()), pa.array(keys.ravel()))],
-                names=["doc_id", "content", "bands"])
+                names=["doc_id", "content", "load", "bands"])
 
-    return id_and_text(docs).mapInArrow(sign, "doc_id bigint, content binary, bands array<bigint>")
+    return id_and_text(docs).mapInArrow(sign, "doc_id bigint, content binary, load bigint, bands array<bigint>")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """``a``, ``b``: each member of a bucket with the two members that come first
-    and last in an order that differs between buckets."""
-    places = signed.select("node", F.explode("bands").alias("bucket"))
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """Every ``node`` in every ``bucket`` of two or more, with the bucket's ``size`` and the two
+    members, ``low`` and ``high``, that come first and last in an order that differs between buckets."""
+    places = signed.select("node", "load", F.explode("bands").alias("bucket"))
     order = F.xxhash64("bucket", "node")
-    hubs = places.groupBy("bucket").agg(F.min_by("node", order).alias("low"), F.max_by("node", order).alias("high")).filter(
-        "low <> high")
-    met = places.join(hubs, "bucket").select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    return met.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    hubs = places.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min_by("node", order).alias("low"), F.max_by("node", order).alias("high"))
+    return places.join(hubs.filter("low <> high"), "bucket")
+
+
+def candidate_pairs(buckets: DataFrame) -> DataFrame:
+    """``a``, ``b``: each member of a bucket with its ``low`` and ``high``, and in
+    buckets of four or more also with the member that shares most buckets with others.
+    The original of many copies is such a member, even if the copies differ."""
+    crowded = buckets.filter("size > 3")
+    met = crowded.groupBy("node").agg(F.sum("size").alias("met"))
+    centres = crowded.join(met, "node").groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("b"))
+    pairs = buckets.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).union(
+        crowded.join(centres, "bucket").select(F.col("node").alias("a"), "b"))
+    return pairs.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in the only column of ``nodes``."""
+    nodes = staged(nodes.toDF("doc_id").distinct(), "near_duplicates")
+    return staged(id_and_text(docs).filter(may_match(nodes, "doc_id")).join(nodes, "doc_id", "left_semi"), "near_duplicates")
 
 
 def verified_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose texts are at least ``threshold`` similar."""
-    nodes = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near_duplicates")
-    texts = staged(id_and_text(docs).filter(may_match(nodes, "doc_id")).join(nodes, "doc_id", "left_semi"), "near_duplicates")
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b"))), docs)
 
     def verify(batches):
         last, counts = None, None
@@ -164,6 +185,61 @@ def verified_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataF
         verify, "a bigint, b bigint")
 
 
+def links_between_groups(buckets: DataFrame, roots: DataFrame, docs: DataFrame, threshold: float,
+                         cell: int = CELL) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all groups with similar members in a common bucket.
+
+    ``roots`` has the groups known so far.  The members of a bucket are dealt into
+    cells, and every two cells meet in a task of their own, but for those of the
+    bucket's largest group among themselves.  Tasks return no more pairs than
+    they need to connect their groups.
+    """
+    members = buckets.filter("size > 3").join(roots, "node", "left").select(
+        "bucket", "node", "load", F.coalesce("root", "node").alias("root"))
+    mixed = members.groupBy("bucket", "root").agg(F.sum("load").alias("load")).groupBy("bucket").agg(
+        F.max_by("root", F.struct("load", "root")).alias("largest"), F.max("load").alias("inside"),
+        (F.sum("load") - F.max("load")).alias("outside")).filter("outside > 0").select(
+        "bucket", "largest", F.ceil(F.col("inside") / cell).alias("inner"), F.ceil(F.col("outside") / cell).alias("outer"))
+    dealt = staged(members.join(mixed, "bucket").withColumn("inside", F.expr("root = largest")).withColumn(
+        "cell", F.expr("if(inside, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))")).withColumn(
+        "other", F.explode(F.expr("sequence(0L, if(inside, outer, outer + inner) - 1)"))).select(
+        "bucket", F.least("cell", "other").alias("first"), F.greatest("cell", "other").alias("second"),
+        "cell", "node", "root"), "near_duplicates")
+    texts = texts_of(dealt.select("node"), docs).withColumnRenamed("doc_id", "node")
+
+    def link(key, rows):
+        cells, nodes, groups = (rows[c].to_numpy() for c in ("cell", "node", "root"))
+        found = connecting_pairs([shingle_counts(t) for t in rows["text"].to_pylist()], groups,
+                                 np.flatnonzero(cells == key[1].as_py()), np.flatnonzero(cells == key[2].as_py()), threshold)
+        return pa.table({"a": pa.array([nodes[i] for i, _ in found], pa.int64()),
+                         "b": pa.array([nodes[j] for _, j in found], pa.int64())})
+
+    return dealt.join(texts, "node").groupBy("bucket", "first", "second").applyInArrow(link, "a bigint, b bigint")
+
+
+def connecting_pairs(multisets: list[tuple[np.ndarray, np.ndarray]], groups: np.ndarray, left: np.ndarray,
+                     right: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of similar multisets, one from ``left`` and one from ``right``, that
+    join all ``groups`` which any such pair joins."""
+    groups, found = groups.copy(), []
+    shingles, places = np.unique(np.concatenate([multisets[k][0] for k in right]), return_inverse=True)
+    weights = np.concatenate([multisets[k][1] for k in right])
+    starts = np.cumsum([0] + [len(multisets[k][0]) for k in right[:-1]])
+    totals, here = np.add.reduceat(weights, starts), np.zeros(len(shingles), np.int64)
+    for i in left:
+        if (groups[right] == groups[i]).all():
+            continue
+        _, mine, theirs = np.intersect1d(multisets[i][0], shingles, assume_unique=True, return_indices=True)
+        here[theirs] = multisets[i][1][mine]
+        shared = np.add.reduceat(np.minimum(here[places], weights), starts)
+        here[theirs] = 0
+        for j in right[shared / (multisets[i][1].sum() + totals - shared) >= threshold]:
+            if groups[j] != groups[i]:
+                found.append((i, j))
+                groups[groups == groups[j]] = groups[i]
+    return found
+
+
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = BANDS,
                           band_rows: int = BAND_ROWS) -> DataFrame:
     """``doc_id`` and ``group_id`` for every row: the smallest ``doc_id`` among the
@@ -175,12 +251,15 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int =
     """
     signed = staged(sign_documents(docs, bands, band_rows), "near_duplicates")
     nodes = staged(signed.filter("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content").agg(
-        F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "near_duplicates")
-    pairs = staged(candidate_pairs(nodes), "near_duplicates")
-    links = verified_pairs(pairs, docs, threshold)
+        F.min("doc_id").alias("node"), F.first("load").alias("load"), F.first("bands").alias("bands")), "near_duplicates")
+    buckets = staged(shared_buckets(nodes), "near_duplicates")
+    pairs = staged(candidate_pairs(buckets), "near_duplicates")
+    roots = connected_components(verified_pairs(pairs, docs, threshold))
+    more = staged(links_between_groups(buckets, roots, docs, threshold), "near_duplicates")
+    if not more.isEmpty():
+        roots = connected_components(more.union(roots))
     shared = signed.join(nodes.select("content", "node"), "content").filter("doc_id <> node").select(
         F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    roots = connected_components(links)
     near = shared.join(roots, F.col("b") == F.col("node"), "left").select(
         "a", F.coalesce("root", "b").alias("root"))
     known = roots.select(F.col("node").alias("a"), "root").union(near).groupBy("a").agg(F.min("root").alias("root"))

@@ -62,6 +62,36 @@ def test_groups_match_all_pairs(spark, odd_docs, odd_texts, no_docs):
     assert nd.group_near_duplicates(no_docs).count() == 0
 
 
+def edited_copies(count):
+    """An original and copies, each about 0.84 similar to it but only 0.72 to each other."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(300)]
+    texts = [" ".join(base)]
+    for k in range(count):
+        copy = list(base)
+        for part in range(5):
+            copy[part * 60 + rng.randrange(5, 55)] = f"edit{k}x{part}"
+        texts.append(" ".join(copy))
+    return texts
+
+
+def test_separately_edited_copies_stay_with_their_original(spark):
+    docs = spark.createDataFrame(list(enumerate(edited_copies(1000))), "doc_id bigint, text string")
+    assert {r.group_id for r in nd.group_near_duplicates(docs).collect()} == {0}
+
+
+def test_every_pair_in_a_bucket_is_compared(spark):
+    texts = edited_copies(60) + [t.replace("w", "v") for t in edited_copies(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    one_bucket = spark.range(len(texts)).selectExpr("0L AS bucket", "id AS node", "1L AS load", f"{len(texts)}L AS size")
+    sets = [multiset(t) for t in texts]
+    want = groups_of([(i, j) for i in range(len(texts)) for j in range(i) if jaccard(sets[i], sets[j]) >= 0.8], range(len(texts)))
+    for known in ([], [(i, 1) for i in range(2, 40)]):
+        roots = spark.createDataFrame(known, "node bigint, root bigint")
+        links = nd.links_between_groups(one_bucket, roots, docs, 0.8, cell=8).collect()
+        assert groups_of([*links, *known], range(len(texts))) == want
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (200, 201), (201, 200)]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))

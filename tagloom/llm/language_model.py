@@ -1,7 +1,7 @@
 """Scoring documents with a backoff language model learned from the corpus.
 
-All words have a smoothed unigram probability.  Sequences of two and three
-common words that recur often enough get one of their own.  Each history of
+All words have a smoothed unigram probability.  Sequences of two and three words
+that recur get one of their own.  Each history of
 such a sequence is a state of an automaton: an arc for every word known to
 follow it, and a failure arc, weighted with the probability left for all other
 words, to the state of the shorter history.  A text is scored in one pass from
@@ -9,7 +9,10 @@ left to right.
 
 Word counts do not fit into a task when the corpus is large.  So documents are
 kept in chunks of about a million words, numbered within their chunk, and each
-chunk gets the counts of its own words by a join.
+chunk gets the counts of its own words by a join.  Sequences are counted in parts
+of the range of their 64-bit hashes.  Each chunk sends its sequences to the parts
+and gets the totals back, then in the same way the weights of its failure arcs,
+and builds the automaton that its own texts need.
 """
 
 from __future__ import annotations
@@ -24,16 +27,18 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from .near_duplicates import mix
 from .rows import id_and_text, slices, staged
 
 CHUNK_WORDS = 1 << 20
-#: Share of all training words from which a word is common: at most 10,000 are.
-COMMON_SHARE = 1e-4
-#: Share from which a sequence is kept: at most 500,000 of each length are.
-KEPT_SHARE = 2e-6
+#: Training words for each part of the range of hashes.
+PART_WORDS = 1 << 21
+#: How often training documents must have a sequence for it to count.
+LEAST_COUNT = 2
 DISCOUNT = 0.5
 END = b""
 
@@ -91,7 +96,7 @@ _CHUNK_SCHEMA = pa.schema([
 
 @dataclass
 class BackoffAutomaton:
-    """State 0 has no history.  ``arcs`` lead from a state and a common word to
+    """State 0 has no history.  ``arcs`` lead from a state and a word to
     what the longer history adds to the word's unigram log-probability and to
     the next state."""
     starts: list[int]
@@ -99,7 +104,7 @@ class BackoffAutomaton:
     failure: list[tuple[float, int]] = field(default_factory=lambda: [(0.0, 0)])
 
     def extra(self, words: Iterable[int]) -> float:
-        """What the histories add to the unigram score of a text; other words than common ones are -1."""
+        """What the histories add to the unigram score of a text; the end of a text is -1."""
         total, state, arcs, failure, starts = 0.0, 0, self.arcs.get, self.failure, self.starts
         for word in words:
             while state:
@@ -116,17 +121,19 @@ class BackoffAutomaton:
 
 
 def build_automaton(unigrams: list[int], tokens: int, vocabulary: int,
-                    sequences: dict[tuple[int, ...], int]) -> BackoffAutomaton:
-    """From counts of common words and of kept sequences (of two and three).
-    Probabilities of all words after any history add up to one."""
+                    sequences: dict[tuple[int, ...], int],
+                    left: dict[tuple[int, ...], float] | None = None) -> BackoffAutomaton:
+    """From counts of words and of kept sequences (of two and three).
+    Probabilities of all words after any history add up to one.  ``left`` has the
+    failure weight of every history if ``sequences`` are only some of those kept."""
     single = [(n + 1) / (tokens + vocabulary + 1) for n in unigrams]
     followers: dict[tuple[int, ...], list[int]] = defaultdict(list)
     for s in sequences:
         followers[s[:-1]].append(s[-1])
-    histories = sorted(followers, key=lambda h: (len(h), h))
+    histories = sorted(followers if left is None else left, key=lambda h: (len(h), h))
     state = {h: i + 1 for i, h in enumerate(histories)} | {(): 0}
     seen = {(w,): n for w, n in enumerate(unigrams)} | sequences
-    left: dict[tuple[int, ...], float] = {}
+    given, left = left is not None, left or {}
 
     def probability(word: int, history: tuple[int, ...]) -> float:
         if not history:
@@ -142,48 +149,126 @@ def build_automaton(unigrams: list[int], tokens: int, vocabulary: int,
 
     out = BackoffAutomaton([longest((w,)) for w in range(len(unigrams))] + [0])
     for h in histories:
-        kept = sum(probability(w, h) for w in followers[h])
-        below = sum(probability(w, h[1:]) for w in followers[h])
-        left[h] = max(1 - kept, 1e-9) / max(1 - below, 1e-9)
+        if not given:
+            kept = sum(probability(w, h) for w in followers[h])
+            below = sum(probability(w, h[1:]) for w in followers[h])
+            left[h] = max(1 - kept, 1e-9) / max(1 - below, 1e-9)
         out.failure.append((math.log10(left[h]), longest(h[1:])))
         for w in followers[h]:
             out.arcs[state[h], w] = (math.log10(probability(w, h) / single[w]), longest((h + (w,))[-2:]))
     return out
 
 
-def count_sequences(chunks: DataFrame, common: dict[bytes, int], least: float) -> dict[tuple[int, ...], int]:
-    """Sequences of two and three common words that training documents have ``least`` times or more."""
-    base = len(common) + 1
-    sent = chunks.sparkSession.sparkContext.broadcast(common)
-
-    def run(batches):
+class ChunkSequences:
+    """The distinct sequences of a chunk in order of their hashes, ``keys``: where
+    each one starts in ``text``, whether it is a ``triple``, and its ``counts`` in training documents."""
+
+    def __init__(self, row: dict, tokens: int, vocabulary: int):
+        ids = np.frombuffer(row["ids"], np.int32)
+        self.hashes, self.totals = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["totals"], np.int64)
+        self.single = (self.totals + 1) / (tokens + vocabulary + 1)
+        self.text = np.where(self.hashes[ids] == _END_HASH, -1, ids)
+        # A sequence cannot recur more often than its words do.
+        able = (self.text >= 0) & (self.totals[ids] >= LEAST_COUNT)
+        pairs = able[:-1] & able[1:]
+        h = self.hashes[ids]
+        two = mix(mix(h[:-1]) + h[1:])
+        three = mix(two[:-1] + h[2:])
+        twos, threes = np.flatnonzero(pairs), np.flatnonzero(pairs[:-1] & pairs[1:])
+        self.keys, first, place = np.unique(np.concatenate([two[twos], three[threes]]), return_index=True, return_inverse=True)
+        self.start, self.triple = np.concatenate([twos, threes])[first], first >= len(twos)
+        self.pair_at = np.full(len(ids), -1)
+        self.pair_at[twos] = place[:len(twos)]
+        taught = np.repeat(np.array(row["learned"], bool), row["sizes"])
+        self.counts = np.bincount(place, taught[np.concatenate([twos, threes])], len(self.keys))
+        # Answers of the parts, as far as they are there: totals (negative but in one chunk), then failure weights.
+        answers = [b"".join(a["answer"] for a in row["answers"] or () if a["step"] == step) for step in range(3)]
+        found = np.frombuffer(answers[0])
+        self.mine, self.kept = found > 0, np.abs(found)
+        self.word_order = np.argsort(self.hashes)
+        self.after_word, self.after_pair = np.zeros(len(self.hashes)), np.zeros(len(self.keys))
+        if answers[1]:
+            self.after_word[self.word_order] = np.frombuffer(answers[1])
+        if answers[2]:
+            self.after_pair[self.histories()] = np.frombuffer(answers[2])
+
+    def histories(self) -> np.ndarray:
+        return np.flatnonzero((self.kept > 0) & ~self.triple)
+
+    def question(self, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys in order and what this chunk adds to each: the counts of sequences, or
+        the probability of the followers of each history with it and without its first word."""
+        if step == 0:
+            return self.keys, self.counts[:, None]
+        at = np.flatnonzero(self.mine & (self.triple == (step == 2)))
+        start = self.start[at]
+        if step == 1:
+            history, last = self.text[start], self.text[start + 1]
+            values = (self.kept[at] - DISCOUNT) / self.totals[history], self.single[last]
+            chosen, keys = self.word_order, self.hashes
+        else:
+            history, below = self.pair_at[start], self.pair_at[start + 1]
+            middle, last = self.text[start + 1], self.text[start + 2]
+            values = (self.kept[at] - DISCOUNT) / self.kept[history], np.where(
+                self.kept[below] > 0, (self.kept[below] - DISCOUNT) / self.totals[middle],
+                self.after_word[middle] * self.single[last])
+            chosen, keys = self.histories(), self.keys
+        return keys[chosen], np.stack([np.bincount(history, v, len(keys))[chosen] for v in values], axis=1)
+
+    def automaton(self, tokens: int, vocabulary: int) -> BackoffAutomaton:
+        sequences, left = {}, {(int(w),): self.after_word[w] for w in np.flatnonzero(self.after_word)}
+        for size in (2, 3):
+            at = np.flatnonzero((self.kept > 0) & (self.triple == (size == 3)))
+            words = list(zip(*(self.text[self.start[at] + i].tolist() for i in range(size))))
+            sequences.update(zip(words, self.kept[at].tolist()))
+            if size == 2:
+                left.update((w, x) for w, x in zip(words, self.after_pair[at].tolist()) if x)
+        return build_automaton(self.totals.tolist(), tokens, vocabulary, sequences, left)
+
+
+_END_HASH = np.uint64(xxhash.xxh64_intdigest(END))
+
+
+def ask_parts(chunks: DataFrame, step: int, tokens: int, vocabulary: int, part_words: int) -> DataFrame:
+    """Add up what all chunks have for each key and answer every chunk, in the order of its keys."""
+    parts = tokens // part_words + 1
+
+    def ask(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                words = np.fromiter((sent.value.get(w, -1) for w in row["words"]), np.int64, len(row["words"]))
-                tokens = words[np.frombuffer(row["ids"], np.int32)]
-                doc = np.repeat(np.arange(len(row["sizes"])), row["sizes"])
-                tokens[~np.repeat(np.array(row["learned"], bool), row["sizes"])] = -1
-                pairs = (tokens[:-1] >= 0) & (tokens[1:] >= 0) & (doc[:-1] == doc[1:])
-                two = np.where(pairs, (tokens[:-1] + 1) * base + tokens[1:] + 1, -1)
-                three = np.where(pairs[:-1] & pairs[1:], two[:-1] * base + tokens[2:] + 1, -1)
-                codes, n = np.unique(np.concatenate([two[two >= 0], three[three >= 0]]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["code", "n"])
-
-    found = chunks.select("learned", "sizes", "ids", "words").mapInArrow(run, "code bigint, n bigint").groupBy(
-        "code").agg(F.sum("n").alias("n")).filter(F.col("n") >= max(2.0, least)).collect()
-    sequences = {}
-    for code, n in found:
-        words = []
-        while code:
-            code, w = divmod(code, base)
-            words.append(w - 1)
-        sequences[tuple(reversed(words))] = n
-    return sequences
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                keys, values = ChunkSequences(row, tokens, vocabulary).question(step)
+                part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                found, starts = np.unique(part, return_index=True)
+                ends = [*starts[1:], len(keys)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found, pa.int64()), pa.array([row["chunk"]] * len(found), pa.int64()),
+                     pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                     pa.array([values[a:b].astype(np.int32 if step == 0 else float).tobytes() for a, b in zip(starts, ends)],
+                              pa.binary())], names=["part", "chunk", "keys", "values"])
+
+    def answer(rows):
+        rows = rows.sort_by("chunk")
+        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()])
+        values = np.concatenate([np.frombuffer(v, np.int32 if step == 0 else float) for v in rows["values"].to_pylist()])
+        values = values.reshape(len(keys), -1)
+        _, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        sums = [np.bincount(place, v) for v in values.T]
+        if step == 0:
+            out = -np.where(sums[0] >= LEAST_COUNT, sums[0], 0.0)[place]
+            out[first] *= -1
+        else:
+            out = np.where(sums[0] > 0, np.maximum(1 - sums[0], 1e-9) / np.maximum(1 - sums[1], 1e-9), 0.0)[place]
+        ends = np.cumsum([len(k) // 8 for k in rows["keys"].to_pylist()])
+        return pa.table({"chunk": rows["chunk"], "step": pa.array([step] * len(ends), pa.int32()), "part": rows["part"],
+                         "answer": pa.array([x.tobytes() for x in np.split(out, ends[:-1])], pa.binary())})
+
+    return staged(chunks.mapInArrow(ask, "part bigint, chunk bigint, keys binary, values binary").groupBy(
+        "part").applyInArrow(answer, "chunk bigint, step int, part bigint, answer binary"), "language_model")
 
 
 def score_documents(docs: DataFrame, held_out: Callable[[int | None], bool] = held_out_seventh,
-                    chunk_words: int = CHUNK_WORDS, common_share: float = COMMON_SHARE,
-                    kept_share: float = KEPT_SHARE) -> DataFrame:
+                    chunk_words: int = CHUNK_WORDS, part_words: int = PART_WORDS) -> DataFrame:
     """Learn from the documents that ``held_out`` leaves and score all of them.
 
     Per document: ``n_tokens`` (with the end), ``n_known`` (seen in training),
@@ -191,45 +276,53 @@ def score_documents(docs: DataFrame, held_out: Callable[[int | None], bool] = he
     model), both as log10 probabilities.  Letters A-Z count as lower case; a
     null text is an empty one.
     """
-    spark = docs.sparkSession
     chunks = staged(number_words(docs, held_out, chunk_words), "language_model")
     words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select(
         "chunk", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     totals = staged(words.filter("n > 0").groupBy("word").agg(F.sum("n").alias("total")), "word_counts")
     tokens, vocabulary = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-    frequent = totals.filter((F.col("total") >= common_share * tokens) & (F.col("word") != F.lit(END))).orderBy(
-        F.desc("total"), "word").collect()
-    common = {bytes(r.word): i for i, r in enumerate(frequent)}
-    automaton = build_automaton([r.total for r in frequent], tokens, vocabulary,
-                                count_sequences(chunks, common, kept_share * tokens))
-    sent = spark.sparkContext.broadcast(automaton)
+    known = words.select("chunk", "place", "word").join(totals, "word").groupBy("chunk").agg(
+        F.collect_list(F.struct("place", "total")).alias("known"))
+
+    def add_totals(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                names, known = row["words"][0].as_py(), row["known"].flatten()
+                hashes = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
+                found = np.zeros(len(names), np.int64)
+                if len(known):
+                    found[known.field("place").to_numpy()] = known.field("total").to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [*(row[c] for c in ("chunk", "doc_ids", "learned", "sizes", "ids")),
+                     pa.array([hashes.tobytes()], pa.binary()), pa.array([found.tobytes()], pa.binary())],
+                    names=["chunk", "doc_ids", "learned", "sizes", "ids", "hashes", "totals"])
+
+    counted = staged(chunks.drop("counts").join(known, "chunk", "left").mapInArrow(
+        add_totals, "chunk bigint, doc_ids array<bigint>, learned array<boolean>, sizes array<int>, ids binary, "
+                    "hashes binary, totals binary"), "language_model")
+    asking = counted.withColumn("answers", F.expr("CAST(NULL AS array<struct<step:int,part:bigint,answer:binary>>)"))
+    answers = None
+    for step in range(3):
+        more = ask_parts(asking, step, tokens, vocabulary, part_words)
+        answers = more if answers is None else answers.union(more)
+        asking = counted.join(answers.groupBy("chunk").agg(
+            F.array_sort(F.collect_list(F.struct("step", "part", "answer"))).alias("answers")), "chunk", "left")
 
     def run(batches):
-        model = sent.value
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                sizes = row["sizes"].flatten().to_numpy()
-                ids = np.frombuffer(row["ids"][0].as_py(), np.int32)
-                seen, common_of = np.zeros(ids.max() + 1, np.int64), np.full(ids.max() + 1, -1)
-                known = row["known"].flatten()
-                if known is not None and len(known):
-                    place = known.field("place").to_numpy()
-                    seen[place] = known.field("total").to_numpy()
-                    common_of[place] = known.field("common").to_numpy()
+                chunk = ChunkSequences(row.to_pylist()[0], tokens, vocabulary)
+                model = chunk.automaton(tokens, vocabulary)
+                sizes, ids = row["sizes"].flatten().to_numpy(), np.frombuffer(row["ids"][0].as_py(), np.int32)
                 starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-                base = np.add.reduceat(np.log10((seen + 1) / (tokens + vocabulary + 1))[ids], starts)
-                text = common_of[ids]
-                extra = np.array([model.extra(text[a:a + n].tolist()) for a, n in zip(starts, sizes)])
+                base = np.add.reduceat(np.log10(chunk.single)[ids], starts)
+                extra = np.array([model.extra(chunk.text[a:a + n].tolist()) for a, n in zip(starts, sizes)])
                 yield pa.RecordBatch.from_arrays(
                     [row["doc_ids"].flatten(), pc.invert(row["learned"].flatten()), pa.array(sizes.astype(np.int64)),
-                     pa.array(np.add.reduceat((seen > 0)[ids].astype(np.int64), starts)),
+                     pa.array(np.add.reduceat((chunk.totals > 0)[ids].astype(np.int64), starts)),
                      pa.array(np.full(len(sizes), tokens, np.int64)), pa.array(base), pa.array(base + extra)],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    numbers = spark.createDataFrame(list(common.items()), "word binary, common int")
-    totals = totals.join(F.broadcast(numbers), "word", "left").fillna(-1, ["common"])
-    known = words.select("chunk", "place", "word").join(totals, "word").groupBy("chunk").agg(
-        F.collect_list(F.struct("place", "total", "common")).alias("known"))
-    return (chunks.select("chunk", "doc_ids", "learned", "sizes", "ids").join(known, "chunk", "left")
-            .drop("chunk").mapInArrow(run, SCORE_DDL))
+    return asking.mapInArrow(run, SCORE_DDL)

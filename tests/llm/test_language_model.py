@@ -57,3 +57,19 @@ def test_histories_improve_held_out_text(spark):
     docs = spark.createDataFrame([(i, text()) for i in range(200)], "doc_id bigint, text string")
     rows = [r for r in lm.score_documents(docs).collect() if r.held_out]
     assert len(rows) > 10 and sum(r.score for r in rows) > 0.6 * sum(r.base_score for r in rows)
+
+
+def test_every_recurring_sequence_counts_in_any_chunk(spark):
+    """Rare words among many frequent ones, scored as by one automaton of the whole corpus."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcdefgh", k=400) + ["rare", f"pair{i % 40}", f"end{i % 40}"]) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    learned = [words(t)[:-1] for i, t in enumerate(texts) if not lm.held_out_seventh(i)]
+    counts = Counter(w for t in learned for w in t)
+    place = {w: i for i, w in enumerate(counts)}
+    found = Counter(tuple(place[w] for w in t[i:i + n]) for t in learned for n in (2, 3) for i in range(len(t) - n + 1))
+    model = lm.build_automaton(list(counts.values()), sum(counts.values()) + len(learned), len(counts) + 1,
+                               {s: n for s, n in found.items() if n >= 2})
+    for r in lm.score_documents(docs, chunk_words=5000, part_words=9000).collect():
+        want = model.extra([place.get(w, -1) for w in words(texts[r.doc_id])])
+        assert r.score - r.base_score == pytest.approx(want, abs=1e-6)

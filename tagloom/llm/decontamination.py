@@ -28,27 +28,29 @@ class WindowSearch:
         self.shifts: dict[tuple[bytes, ...], int] = {}
         self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[str]]] = defaultdict(dict)
 
-    def add(self, window: tuple[bytes, ...], item: str) -> None:
+    def add(self, window: tuple[bytes, ...], item: str | None) -> None:
         for end in range(self.block, self.length + 1):
             pair = window[end - self.block:end]
             self.shifts[pair] = min(self.shifts.get(pair, self.length), self.length - end)
-        self.buckets[window[-self.block:]].setdefault(window, set()).add(item)
+        items = self.buckets[window[-self.block:]].setdefault(window, set())
+        if item is not None:
+            items.add(item)
 
     def ends(self, words: list[bytes]):
-        """The end of every occurrence, in order, with the items that have the window."""
+        """The end of every occurrence, in order, with the ids of the items that have the window."""
         end, skip, shift_of = self.length, self.length - self.block + 1, self.shifts.get
         while end <= len(words):
             pair = tuple(words[end - self.block:end])
             shift = shift_of(pair, skip)
             if not shift:
                 items = self.buckets[pair].get(tuple(words[end - self.length:end]))
-                if items:
+                if items is not None:
                     yield end, items
                 shift = 1
             end += shift
 
 
-def searches(items: list[tuple[str, str]], window: int) -> list[WindowSearch]:
+def searches(items: list[tuple[str | None, str]], window: int) -> list[WindowSearch]:
     """One search for all items of at least ``window`` words and one for each shorter length."""
     by_length: dict[int, WindowSearch] = {}
     for item, text in items:
@@ -81,12 +83,12 @@ def matches(words: list[bytes], tables: list[WindowSearch]) -> tuple[list[tuple[
     return spans, items
 
 
-def item_blocks(benchmark: DataFrame, table_bytes: int = TABLE_BYTES) -> list[list[tuple[str, str]]]:
+def item_blocks(benchmark: DataFrame, table_bytes: int = TABLE_BYTES) -> list[list[tuple[str | None, str]]]:
     """The benchmark in blocks of at most ``table_bytes`` of text (a longer item stands alone)."""
-    blocks: list[list[tuple[str, str]]] = [[]]
+    blocks: list[list[tuple[str | None, str]]] = [[]]
     size = 0
     rows = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").alias("text")).filter(
-        "item IS NOT NULL AND text IS NOT NULL")
+        "text IS NOT NULL")
     for item, text in rows.toLocalIterator():
         if size and size + len(text) > table_bytes:
             blocks.append([])
@@ -102,7 +104,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     a benchmark window, merged) and ``items`` (sorted ids of the items found).
 
     An item of fewer than ``window`` words is one window; items without words
-    or id match nothing.  A benchmark beyond ``table_bytes`` is searched for in
+    match nothing, and those without an id are in ``spans`` only.  A benchmark beyond ``table_bytes`` is searched for in
     blocks, one after another within the same tasks, so memory stays bounded.
     """
     blocks = [docs.sparkSession.sparkContext.broadcast(b) for b in item_blocks(benchmark, table_bytes)]

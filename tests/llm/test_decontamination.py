@@ -22,19 +22,20 @@ def every_window(text, items, size):
             for b in range(len(doc) - n + 1):
                 if doc[b:b + n] == w[a:a + n]:
                     hit.update(range(b, b + n))
-                    found.add(str(item))
-    return len(doc), len(hit), sorted(found)
+                    found.add(item)
+    return len(doc), len(hit), sorted(str(i) for i in found if i is not None)
 
 
 def test_search_finds_every_window(spark, odd_texts):
     rng = random.Random(2)
     vocabulary = ["a", "b", "É", "c1", "d"]
     items = [(i, " ".join(rng.choices(vocabulary, k=n))) for i, n in enumerate([0, 1, 3, 4, 6, 9, 12])]
-    items = [(i, "only" if i == 1 else t) for i, t in items] + [(7, None), (None, "a b c1 d a"), (8, "a b c1 d a b")]
-    texts = odd_texts + ["; ".join(rng.choices(vocabulary, k=rng.randint(0, 80))) for _ in range(60)] + ["ONLY this"]
+    items = [(i, "only" if i == 1 else t) for i, t in items] + [(7, None), (None, "a b c1 d a"), (8, "a b c1 d a b"),
+                                                                        (None, "an item without id")]
+    texts = odd_texts + ["; ".join(rng.choices(vocabulary, k=rng.randint(0, 80))) for _ in range(60)] + ["ONLY this", "here is an item without id"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    want = {i: every_window(t, [x for x in items if x[0] is not None], 4) for i, t in enumerate(texts)}
+    want = {i: every_window(t, items, 4) for i, t in enumerate(texts)}
     for table_bytes in (1 << 20, 10):  # one search table, and one for almost every item
         found = decontamination.find_benchmark(docs, benchmark, 4, table_bytes).collect()
         assert {r.doc_id: (r.n_words, sum(b - a for a, b in r.spans), list(r["items"])) for r in found} == want

@@ -1,9 +1,10 @@
 """Removing passages that occur more than once in a corpus, byte for byte.
 
 The question is which windows of ``length`` bytes occur twice.  Sorting all
-suffixes by their first ``length`` bytes would answer it: equal ones form
-groups.  The sort runs by digits, the most significant first, and a suffix
-leaves it as soon as it is alone:
+suffixes by their first ``length`` bytes would answer it, with a row for every
+byte of the corpus.  Here nothing is sorted: runs of windows are grouped by
+hashes of their text, and a run is cut into smaller ones only if that does not
+settle all its windows:
 
 1. Every window belongs to an anchor, the byte run inside it whose hash is
    smallest.  Equal windows have equal anchors, so the windows of an anchor that

@@ -1,15 +1,15 @@
 """Runnable jobs over a folder of tables: each takes ``(spark, folder)``, reads
-the whole ``documents`` table and returns one row per document or piece."""
+a whole table and returns one row per document, piece, page or component."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import new_output_dir
-from . import (decontamination, language_model, near_duplicates, packing, quality_rules,
-               repeated_passages, secrets, token_counts, token_files, weak_labels)
+from . import (decontamination, html_extraction, language_model, near_duplicates, packing, quality_rules,
+               repeated_passages, secrets, token_counts, token_files, weak_labels, whitening)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without strings of 200 bytes that occur more than once."""
     return repeated_passages.remove_repeats(table(spark, folder, "documents"), length=200, texts=False).drop("text")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight main components of all of them, each scaled to unit variance."""
+    vectors = table(spark, folder, "embeddings")
+    fitted = whitening.fit_whitening(vectors, components=8)
+    return whitening.whiten(vectors, fitted).withColumn(
+        "identity_error", F.lit(whitening.identity_error(vectors, fitted)))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    return html_extraction.extract_pages(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -7,7 +7,6 @@ module touches bytes, everything downstream is DataFrame work.
 
 from __future__ import annotations
 
-import gzip
 import json
 import zlib
 from decimal import Decimal
@@ -244,6 +243,18 @@ def _is_envelope(p) -> bool:
     return False
 
 
+def gunzip(body: bytes) -> bytes:
+    """All gzip members at the start of ``body``; bytes after the last one are ignored."""
+    out, rest = [], body
+    while not out or rest.startswith(b"\x1f\x8b"):
+        member = zlib.decompressobj(wbits=31)
+        out.append(member.decompress(rest))
+        if not member.eof:
+            raise EOFError("the body ends within a gzip member")
+        rest = member.unused_data
+    return b"".join(out)
+
+
 def decode_payload(blob: bytes):
     """(payload, compressed, reject_reason) for one message's bytes."""
     Payload = message_classes()["Payload"]
@@ -255,12 +266,9 @@ def decode_payload(blob: bytes):
     if not _is_envelope(outer):
         return outer, False, None
     try:
-        raw = gzip.decompress(outer.body)
-    except Exception:
-        try:
-            raw = zlib.decompress(outer.body, wbits=16 + zlib.MAX_WBITS)
-        except Exception:
-            return None, None, "gunzip_error"
+        raw = gunzip(outer.body)
+    except (EOFError, zlib.error):
+        return None, None, "gunzip_error"
     inner = Payload()
     try:
         inner.ParseFromString(raw)

@@ -4,6 +4,7 @@ readings of their rules, on the small scale and on the copy with odd rows."""
 from __future__ import annotations
 
 import json
+import math
 import os
 from collections import Counter, defaultdict
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
-from tagloom.functions.sparkplug import encode_payload
+from tagloom.functions.sparkplug import encode_payload, gunzip
 from tagloom.operators import aliases as A, messages as M
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -36,6 +38,15 @@ def test_gzip_envelopes_and_rejects(spark):
     assert (3, "outer") in mets
 
 
+def test_gzip_bodies():
+    body = gzip.compress(b"first") + gzip.compress(b"second")
+    assert gunzip(body) == b"firstsecond"
+    assert gunzip(body + b"padding") == b"firstsecond"
+    for broken in (b"", b"plain", zlib.compress(b"deflated"), body[:-3]):
+        with pytest.raises((EOFError, zlib.error)):
+            gunzip(broken)
+
+
 def test_datasets_and_nested_properties(spark):
     payload = encode_payload(metrics=[{
         "name": "table", "dataset": {"columns": ["pressure", "temperature"],

@@ -58,6 +58,8 @@ def test_edit_versions(spark, request, which):
             typed = parsed[2]
             value = {"int": parsed[3], "long": parsed[3], "double": parsed[4], "boolean": parsed[5]}.get(
                 typed, parsed[6])
+            if isinstance(value, float) and not math.isfinite(value):
+                value = "NaN" if math.isnan(value) else "Infinity" if value > 0 else "-Infinity"
             if not placeholder:
                 assert repr(norm(diff[key])) == repr(norm(value)), (k, key)
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import edits as E
 from ..session import new_output_dir
-from ..sources.tables import read_table
+from ..sources.store import CatalogStore, write_once
+from ..sources.tables import Catalog, read_table
 
 
 def type_text_properties(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,12 +20,15 @@ def split_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """New versions from edit requests, appended as new files of a versions table."""
+    """Append a version for every edit request to the stored ones and show what was added."""
+    store = CatalogStore(new_output_dir(spark, "append_versions"), Catalog.read(spark, folder))
     typed = E.type_text_properties(read_table(spark, folder, "property_edits"))
-    new = E.edit_versions(typed, read_table(spark, folder, "metrics"), read_table(spark, folder, "metric_versions"))
-    out = new_output_dir(spark, "append_versions")
-    new.write.mode("append").parquet(out)
-    return spark.read.parquet(out).select("metric_id", "version_no", "changed_at", "changed_by", "diff")
+    new = write_once(E.edit_versions(typed, store.base.metrics, store.base.metric_versions),
+                     f"{store.work('edits')}/versions")
+    store.append("metric_versions", new, "edits")
+    numbers = new.select("version_id", "version_no")
+    return store.read().metric_versions.join(numbers, "version_id").select(
+        "metric_id", "version_no", "changed_at", "changed_by", "diff")
 
 
 # Reference SQL (DuckDB, over views named after the tables) for

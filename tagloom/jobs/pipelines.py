@@ -10,6 +10,7 @@ from ..plans import ingest as I, sync as S
 from ..session import new_output_dir
 from ..sources import sinks
 from ..sources.messages import read_messages
+from ..sources.store import CatalogStore
 from ..sources.tables import Catalog, read_table, stage, table_path
 from ..functions.tagid import tag_id_struct
 
@@ -30,8 +31,8 @@ def gate_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all landed messages into the stored catalog; returns its counts."""
-    out = new_output_dir(spark, "ingest_messages")
-    new = I.ingest(_messages(spark, folder), Catalog.read(spark, folder), out)
+    store = CatalogStore(new_output_dir(spark, "ingest_messages"), Catalog.read(spark, folder))
+    new = I.ingest(_messages(spark, folder), store)
     from ..operators.reports import catalog_counts
     return catalog_counts(new)
 

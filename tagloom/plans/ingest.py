@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, functions as F
 from ..functions import paths
 from ..functions.tagid import tag_id_struct
 from ..functions.text import py_strip
-from ..operators import aliases as A, catalog as C, history as H, messages as M
-from ..plans.bulk_load import version_diffs
-from ..sources.tables import Catalog, stage
+from ..operators import aliases as A, catalog as C, messages as M
+from ..plans.bulk_load import store_merges
+from ..sources.store import CatalogStore, write_once
+from ..sources.tables import Catalog
 
 
 def inferred_datatype() -> F.Column:
@@ -72,34 +73,31 @@ def live_properties(metrics: DataFrame) -> DataFrame:
     return typed.join(metrics.select("msg_id", "pos", "uns_path", "landed_at"), ["msg_id", "pos"])
 
 
-def ingest(messages: DataFrame, catalog: Catalog, out_dir: str, at=None, batch: str | None = None,
-           prior_aliases: DataFrame | None = None, mode: str = "errorifexists") -> Catalog:
-    """Run the ingest and write the updated catalog below ``out_dir``.
-    ``prior_aliases`` carries alias definitions of earlier messages."""
+def ingest(messages: DataFrame, store: CatalogStore, at=None, batch: str | None = None) -> Catalog:
+    """Ingest messages into the stored catalog, and remember the aliases that their
+    births define for later batches."""
     batch = batch or uuid.uuid4().hex
-    work = f"{out_dir}/_work"
-    dec, resolved, gated = stages(messages, prior_aliases)
-    gated = stage(gated, f"{work}/frames", mode)
-    resolved = stage(resolved.drop("dataset", "value_bytes"), f"{work}/resolved", mode)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return write_once(df, f"{store.work(batch)}/{name}")
+
+    catalog, prior = store.read(), store.aliases()
+    dec, resolved, gated = stages(messages, prior)
+    gated = keep(gated, "frames")
+    resolved = keep(resolved.drop("dataset", "value_bytes"), "resolved")
+    dec.unpersist()
     frames = gated.filter("accepted")
     devices_in = frames.select("group_id", "edge", "device", "country", "business_unit", "plant",
                                F.col("device_path").alias("uns_path"), F.col("received_at").alias("landed_at"),
                                F.col("msg_id").alias("file_id"))
-    dev = stage(C.merge_devices(catalog.devices, devices_in, at=at, batch=batch), f"{work}/device_merge", mode)
-    dev_table = C.device_rows(dev)
+    dev = keep(C.merge_devices(catalog.devices, devices_in, at=at, batch=batch), "device_merge")
     metrics = gate_metrics(resolved, gated)
     inc = metrics.select("device_path", F.col("resolved_name").alias("name"), "uns_path",
                          F.col("catalog_datatype").alias("datatype"), "landed_at", F.col("msg_id").alias("file_id"),
                          "pos")
-    met = stage(C.merge_metrics_bulk(catalog.metrics, dev_table, inc, at=at, batch=batch), f"{work}/metric_merge",
-                mode)
-    met_table = C.metric_rows(met)
+    met = keep(C.merge_metrics_bulk(catalog.metrics, C.device_rows(dev), inc, at=at, batch=batch), "metric_merge")
     props_in = live_properties(metrics).withColumn("file_id", F.col("msg_id"))
-    pm = stage(C.merge_properties(catalog.metric_properties, met_table, props_in, at=at), f"{work}/property_merge",
-               mode)
-    versions = H.append_versions(catalog.metric_versions, version_diffs(pm, at)).drop("version_no")
-    lineage = H.append_lineage(catalog.metric_path_lineage, H.renames(met), at=at)
-    new = Catalog(dev_table, met_table, C.property_rows(pm), catalog.metric_versions.unionByName(versions),
-                  catalog.metric_path_lineage.unionByName(lineage)).write(out_dir, mode)
-    dec.unpersist()
-    return new
+    pm = keep(C.merge_properties(catalog.metric_properties, C.metric_rows(met), props_in, at=at), "property_merge")
+    store_merges(store, catalog, dev, met, pm, batch, at)
+    store.define_aliases(A.build_alias_registry(resolved), batch)
+    return store.read()

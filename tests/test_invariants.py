@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from tagloom.operators import history as H
 from tagloom.plans.bulk_load import bulk_load
 from tagloom.session import new_output_dir
+from tagloom.sources.store import CatalogStore
 from tagloom.sources.tables import Catalog, read_table
 
 
 def test_reload_is_a_noop_and_leaves_no_violations(spark, small):
     births = read_table(spark, small, "birth_json")
     before = H.check_constraints(Catalog.read(spark, small)).count()
-    first = bulk_load(births, Catalog.read(spark, small), new_output_dir(spark, "test_first_load"))
-    second = bulk_load(births, first.catalog, new_output_dir(spark, "test_second_load"))
+    store = CatalogStore(new_output_dir(spark, "test_loads"), Catalog.read(spark, small))
+    first = bulk_load(births, store, batch="1")
+    counts = first.catalog.metric_versions.count(), first.catalog.metric_path_lineage.count()
+    second = bulk_load(births, store, batch="2")
     changed = F.col("status").isin("inserted", "updated")
     assert first.devices.filter(changed).count() + first.metrics.filter(changed).count() > 0
     assert second.devices.filter(changed).count() == 0
     assert second.metrics.filter(changed).count() == 0
-    assert second.catalog.metric_versions.count() == first.catalog.metric_versions.count()
-    assert second.catalog.metric_path_lineage.count() == first.catalog.metric_path_lineage.count()
+    assert second.invalid_count == first.invalid_count == first.invalid_bodies.count()
+    assert (second.catalog.metric_versions.count(), second.catalog.metric_path_lineage.count()) == counts
     assert second.catalog.metric_properties.count() == first.catalog.metric_properties.count()
     assert H.check_constraints(first.catalog).count() == before
 

@@ -2,15 +2,16 @@
 deduplication, debounce, alias resolution, rebirth throttling, and the two
 whole pipelines (message ingest and change sync).
 
-Stateful steps use the state store (``dropDuplicates``, ``session_window``
-aggregation, ``applyInPandasWithState``); everything else is the same column
-logic the batch operators use.  Order inside a micro-batch is never assumed:
+Stateful steps keep their state in the checkpoint; everything else is the same
+column logic the batch operators use.  Order inside a micro-batch is never assumed:
 each stateful function sorts its own group by the arrival columns.
 """
 
 from __future__ import annotations
 
 import json
+import time
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,14 +20,17 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import aliases as A, changes as CH, messages as M
 from ..sources import sinks
+from ..sources.store import write_once
 from ..sources.tables import SCHEMAS
-
-TS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+from .stateful import closed_bursts, first_per_key
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A landed table as a file stream with its fixed schema; new files are new input."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """A landed table as a file stream with its fixed schema; new files are new input,
+    also those in folders of their own."""
+    # A batch that is written again replaces its files; the stream then reads the new ones.
+    reader = (spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
+              .option("ignoreMissingFiles", "true"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -63,81 +67,43 @@ def read_change_log(log: DataFrame, sink: str, checkpoint: str, after_lsn: int |
     return _start(w, available_now)
 
 
-# ------------------------------------------------------------ first arrival
-def first_per_key(df: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
-    """The first row per ``key`` by ``order``, across micro-batches and restarts.
-
-    ``dropDuplicates`` keeps whichever copy a task meets first, which is not
-    the first arrival when two copies share a micro-batch.  Here each key's
-    rows of a batch are sorted by ``order`` and the first is emitted only if
-    the key was never emitted before; the state is one flag per key and is
-    never expired.  Rows travel as JSON text so any column type survives."""
-    schema = df.schema
-    packed = df.select(
-        F.col(key).alias("_k"),
-        *[(F.unix_micros(F.col(c)) if dict((f.name, f.dataType.typeName()) for f in schema.fields)[c] ==
-           "timestamp" else F.col(c)).alias(f"_o{i}") for i, c in enumerate(order)],
-        F.to_json(F.struct(*df.columns), TS_JSON).alias("_row"))
-    order_cols = [f"_o{i}" for i in range(len(order))]
-    out_ddl = "_k string, _row string"
-
-    def emit(keys, pdfs, state):
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
-            return
-        first = pdf.sort_values(order_cols, kind="mergesort").head(1)
-        state.update((True,))
-        yield first[["_k", "_row"]]
-
-    firsts = packed.groupBy("_k").applyInPandasWithState(
-        emit, out_ddl, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return firsts.select(F.from_json("_row", schema, TS_JSON).alias("r")).select("r.*")
-
-
+# ------------------------------------------------------------------- events
 def dedupe_events(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """First arrival of every event id, remembered for the life of the checkpoint."""
-    firsts = first_per_key(events, "event_id", CH.ARRIVAL)
-    w = (firsts.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-         .outputMode("append"))
+    w = (first_per_key(events, "event_id").writeStream.format("parquet").option("path", sink)
+         .option("checkpointLocation", checkpoint).outputMode("append"))
     return _start(w, available_now)
 
 
-# ----------------------------------------------------------------- debounce
-def burst_bounds(deduped: DataFrame, gap: int = 180, lateness: int = 600) -> DataFrame:
-    """Closed bursts per path from deduplicated events with a watermark.
-
-    A burst closes when event time passes its last arrival plus ``gap``; the
-    session gap is ``gap`` less one microsecond, so events exactly ``gap``
-    apart fall into separate bursts.  Rows with a null ``uns_path`` are
-    heartbeats: they move event time forward (closing quiet bursts) and are
-    removed from the output."""
-    gap_expr = f"{gap * 1_000_000 - 1} microseconds"
-    arrival = F.struct(*CH.ARRIVAL)
-    nonblank = F.col("actor") != ""
-    agg = (deduped.withWatermark("arrived_at", f"{lateness} seconds")
-           .groupBy("uns_path", F.session_window("arrived_at", gap_expr).alias("s"))
-           .agg(F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_update"),
-                F.max("version").alias("version"),
-                F.max_by(F.when(nonblank, F.col("actor")), F.when(nonblank, arrival)).alias("actor"),
-                F.collect_set("event_id").alias("event_ids")))
-    return agg.select("uns_path", "first_seen", "last_update", "version", "actor",
-                      F.array_sort("event_ids").alias("event_ids"))
+def run_bursts(deduped: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, gap: int = 180,
+               lateness: int = 600, quiet: float | None = None, every: float = 10) -> StreamingQuery:
+    """Call ``write(events, batch_id)`` with the events of bursts that are over (see
+    ``closed_bursts``; ``quiet`` is ``gap`` unless given), every ``every`` seconds.
+    Bursts also end by the clock, so the query runs until it is stopped."""
+    closed = closed_bursts(deduped, gap, lateness, gap if quiet is None else quiet, every, int(time.time() * 1000))
+
+    def run(events: DataFrame, number: int) -> None:
+        # Counting runs every task, as the state of each must be saved, and most
+        # micro-batches of a quiet stream have nothing to write.
+        events = events.persist()
+        try:
+            if events.count():
+                write(events, number)
+        finally:
+            events.unpersist()
+
+    return (closed.writeStream.foreachBatch(run).outputMode("append").option("checkpointLocation", checkpoint)
+            .trigger(processingTime=f"{int(every * 1000)} milliseconds").start())
 
 
 def debounce(deduped: DataFrame, sink: str, checkpoint: str, gap: int = 180, lateness: int = 600,
-             available_now: bool = True) -> StreamingQuery:
-    """Emit each path's burst once it has been quiet for ``gap`` seconds."""
-    bursts = burst_bounds(deduped, gap, lateness)
+             quiet: float | None = None, every: float = 10) -> StreamingQuery:
+    """Emit each path's burst once it is over."""
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.filter(F.col("uns_path").isNotNull()).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+    def write(events: DataFrame, number: int) -> None:
+        write_once(CH.debounce(events.drop("outdated"), gap), f"{sink}/batch={number}")
 
-    w = bursts.writeStream.foreachBatch(write).outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(w, available_now)
+    return run_bursts(deduped, write, checkpoint, gap, lateness, quiet, every)
 
 
 # ------------------------------------------------------------------ aliases

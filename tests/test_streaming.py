@@ -1,14 +1,15 @@
-"""Streaming deduplication on events made up for the test: the first
-arrival wins even when its later copy comes first in the same micro-batch,
-and a copy arriving after a restart is never emitted."""
+"""Streaming deduplication, bursts and aliases on rows made up for the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import json
+import time
 
 from tagloom.session import new_output_dir
 from tagloom.sources.tables import SCHEMAS
-from tagloom.streaming import queries as Q
+from tagloom.streaming import pipelines, queries as Q
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -31,17 +32,66 @@ def test_first_arrival_survives_batches_and_restarts(spark):
     assert got == [("e1", 1), ("e2", 2), ("e3", 3)]
 
 
-def test_debounce_closes_bursts_on_event_time(spark):
+def _until(query, condition):
+    """Let a query that runs on go on until ``condition`` holds."""
+    for _ in range(600):
+        if condition() or query.exception():
+            break
+        time.sleep(0.1)
+    query.stop()
+    assert condition(), query.exception()
+
+
+def test_bursts_close_without_input_and_late_events_arrive(spark):
     work = new_output_dir(spark, "test_stream_debounce")
     src, sink, cp = f"{work}/source", f"{work}/sink", f"{work}/cp"
-    _events(spark, [("a", "P", 1, 0, 1), ("b", "P", 2, 180, 2)]).write.parquet(src)
-    Q.debounce(Q.read_stream(spark, src, "diff_events"), sink, cp, gap=180, lateness=0).awaitTermination()
-    # After a restart: one more event, then a heartbeat (null path) far later that closes the open burst.
-    _events(spark, [("c", "P", 3, 359, 3), ("hb", None, 0, 10_000, 4)]).write.mode("append").parquet(src)
-    for _ in range(2):
-        Q.debounce(Q.read_stream(spark, src, "diff_events"), sink, cp, gap=180, lateness=0).awaitTermination()
-    got = sorted((r.event_ids, r.version) for r in spark.read.parquet(sink).collect())
-    assert got == [(["a"], 1), (["b", "c"], 3)]
+
+    def start(**options):
+        return Q.debounce(Q.read_stream(spark, src, "diff_events"), sink, cp, gap=180, lateness=0, every=0.2, **options)
+
+    def closed():
+        found = glob.glob(f"{sink}/*/*.parquet")
+        return sorted((r.event_ids, r.version) for r in spark.read.parquet(sink).collect()) if found else []
+
+    _events(spark, [("a", "P", 1, 0, 1), ("b", "P", 2, 180, 2), ("x", "Q", 8, 50, 2)]).write.parquet(src)
+    # Events 180 s apart are two bursts; the second one and that of path Q are still open.
+    _until(start(quiet=3600), lambda: closed() == [(["a"], 1)])
+    # After a restart an event joins the open burst; then the quiet alone closes all.
+    _events(spark, [("c", "P", 3, 359, 3)]).write.mode("append").parquet(src)
+    _until(start(quiet=2), lambda: closed() == [(["a"], 1), (["b", "c"], 3), (["x"], 8)])
+    # An event from before all of them is not lost.
+    _events(spark, [("late", "P", 0, -5000, 4)]).write.mode("append").parquet(src)
+    _until(start(quiet=0), lambda: (["late"], 0) in closed())
+    assert len(closed()) == 4
+
+
+def test_late_events_do_not_roll_back_the_historian(spark):
+    work = new_output_dir(spark, "test_stream_publish")
+    src, out, cp = f"{work}/source", f"{work}/out", f"{work}/cp"
+
+    def event(name, version, second, **values):
+        changes = [(k, v) for k, v in values.items()]
+        return (name, "Plant/Press", version, "user", changes, T0, T0 + dt.timedelta(seconds=second), version, 0)
+
+    def bodies():
+        if not glob.glob(f"{out}/requests/*/*.parquet"):
+            return []
+        rows = spark.read.parquet(f"{out}/requests").orderBy("micro_batch", "batch_no").collect()
+        return [{k: v for tag in json.loads(r.body)["properties"].values() for k, _, v, _ in tag} for r in rows]
+
+    def publish(*events):
+        spark.createDataFrame(events, SCHEMAS["diff_events"]).write.mode("append").parquet(src)
+        seen = len(bodies())
+        query = pipelines.publish_bursts(Q.read_stream(spark, src, "diff_events"), out, cp, quiet=0, every=0.2)
+        _until(query, lambda: len(bodies()) > seen)
+        return bodies()[-1]
+
+    assert publish(event("m:5", 5, 0, speed="5", unit='"a"')) == {"speed": 5, "unit": "a"}
+    # Version 4 comes after version 5 was sent: only what version 5 left alone is new.
+    assert publish(event("m:4", 4, 9000, speed="4", limit="4")) == {"limit": 4}
+    assert publish(event("m:6", 6, -9000, speed="6")) == {"speed": 6}
+    landed = spark.read.parquet(f"{out}/diffs")
+    assert sorted(len(r.changes) for r in landed.collect()) == [1, 2, 2]
 
 
 def test_alias_state_carries_over_a_restart(spark):

@@ -36,6 +36,16 @@ def number(value: Column) -> Column:
     return F.when(F.isnan(value) | (F.abs(value) == float("inf")), quote(text)).otherwise(text)
 
 
+def comparable(value: Column) -> Column:
+    """Text that is equal for equal JSON values: 1 equals 1.0 but not "1", and the
+    order of an object's members does not matter."""
+    kind = F.schema_of_variant(value)
+    number = F.try_variant_get(value, "$", "double")
+    whole = F.when(number == F.floor(number), number.try_cast("decimal(38,0)").cast("string"))
+    fractional = (kind == "DOUBLE") | (kind.startswith("DECIMAL") & ~kind.endswith(",0)"))
+    return F.when(fractional, F.coalesce(whole, number.cast("string"))).otherwise(F.to_json(value))
+
+
 def object_from_entries(entries: Column) -> Column:
     """``{"k": v, ...}`` from array<struct<key, json>> in array order."""
     return F.concat(F.lit("{"), F.array_join(

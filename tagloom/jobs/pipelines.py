@@ -56,8 +56,29 @@ def synced_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return S.synced_state(spark, f"{out}/diffs", read_table(spark, folder, "metrics"))
 
 
+def dry_run_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog properties that the landed births would add or change, for review."""
+    return I.dry_run(_messages(spark, folder), Catalog.read(spark, folder), new_output_dir(spark, "dry_run_messages"))
+
+
+def retired_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored metrics that their device no longer declares, for review and deletion."""
+    return I.retired_metrics(_messages(spark, folder), read_table(spark, folder, "devices"),
+                             read_table(spark, folder, "metrics"), new_output_dir(spark, "retired_metrics"))
+
+
 def write_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Audit dump of every decoded frame, one JSON line per frame by topic."""
+    return spark.read.text(dump_frames(spark, folder)).select("topic_slug", "value")
+
+
+def frame_dump_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the frame dump, read it back and count what it holds per topic."""
+    return sinks.count_frames(spark, dump_frames(spark, folder))
+
+
+def dump_frames(spark: SparkSession, folder: str) -> str:
+    """The folder that the frames were written to."""
     msgs = _messages(spark, folder)
     parsed = M.parse_topics(msgs).filter(F.col("reject_reason").isNull())
     out = new_output_dir(spark, "write_frames")
@@ -79,7 +100,7 @@ def write_frames(spark: SparkSession, folder: str) -> DataFrame:
         paths.device_path(F.col("group_id"), F.col("edge"), F.col("device")).alias("device_uns_path"),
         F.transform("ms", lambda x: x["m"]).alias("metrics"))
     sinks.write_frames(frames, f"{out}/frames")
-    return spark.read.text(f"{out}/frames").select("topic_slug", "value")
+    return f"{out}/frames"
 
 
 def write_diffs(spark: SparkSession, folder: str) -> DataFrame:

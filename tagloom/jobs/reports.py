@@ -59,6 +59,20 @@ def version_rate_profile(spark: SparkSession, folder: str) -> DataFrame:
     return R.version_rate_profile(read_table(spark, folder, "metric_versions"), read_table(spark, folder, "metrics"))
 
 
+def property_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which value each property held from when to when, and who set it."""
+    return H.property_history(read_table(spark, folder, "metric_versions"))
+
+
+def archive_versions(spark: SparkSession, folder: str, before="2026-03-09 00:00:00") -> DataFrame:
+    """Split the version log into an archive and a log that still has all that is in
+    use, and show where each version went."""
+    out = new_output_dir(spark, "archive_versions")
+    marked = H.archivable(read_table(spark, folder, "metric_versions"), before)
+    marked.withColumn("part", F.when(F.col("archived"), "archive").otherwise("log")).write.partitionBy("part").parquet(out)
+    return spark.read.parquet(out).select("version_id", "metric_id", "archived")
+
+
 def cascade_delete(spark: SparkSession, folder: str, device_ids=(), metric_ids=()) -> DataFrame:
     """Delete the given ids (none by default) and write the five tables without them."""
     cat = Catalog.read(spark, folder)

@@ -78,11 +78,14 @@ def build_alias_registry(metrics: DataFrame, prior: DataFrame | None = None) ->
 def definition_intervals(defs: DataFrame) -> DataFrame:
     """Per (group, edge, scope device, alias): each definition's name and the
     message range it governs, from its own message (a birth applies to its
-    whole message) up to the next definition.  The last definition by pos
-    wins within a message."""
+    whole message) up to the next other name.  The last definition by pos
+    wins within a message.  Births that repeat a name add no range, however
+    often a node is restarted."""
     last = defs.groupBy(*SCOPE, "alias", "msg_id").agg(F.max_by("name", "pos").alias("def_name"))
     w = Window.partitionBy(*SCOPE, "alias").orderBy("msg_id")
-    return last.withColumn("until", F.lead("msg_id").over(w))
+    renamed = last.withColumn("_before", F.lag("def_name").over(w)).filter(
+        F.col("_before").isNull() | (F.col("_before") != F.col("def_name"))).drop("_before")
+    return renamed.withColumn("until", F.lead("msg_id").over(w))
 
 
 def resolve_aliases(metrics: DataFrame, prior: DataFrame | None = None) -> DataFrame:

@@ -165,6 +165,54 @@ def latest_versions(versions: DataFrame) -> DataFrame:
         "metric_id", "version_id", "previous_version_id", "changed_at", "changed_by", "diff")
 
 
+def with_previous(df: DataFrame, keys: list[str], order: Column, part: Column, columns: list[str]) -> DataFrame:
+    """Adds ``previous``, the ``columns`` of the row before in ``order`` among those with
+    the same ``keys``.  ``part`` cuts the order into stretches that are sorted apart, so
+    a key with very many rows is not sorted in one task; only one row per stretch is
+    looked at across their borders."""
+    df = df.withColumn("_order", order).withColumn("_part", part)
+    row = F.struct(*columns)
+    ends = df.groupBy(*keys, "_part").agg(F.max_by(row, "_order").alias("_end"))
+    ends = ends.withColumn("_before", F.lag("_end").over(Window.partitionBy(*keys).orderBy("_part"))).drop("_end")
+    local = F.lag(row).over(Window.partitionBy(*keys, "_part").orderBy("_order"))
+    return (df.withColumn("_local", local).join(ends, [*keys, "_part"])
+            .withColumn("previous", F.coalesce("_local", "_before")).drop("_order", "_part", "_local", "_before"))
+
+
+def property_history(versions: DataFrame) -> DataFrame:
+    """Periods in which a property kept its value, by the order of versions, with the
+    version that began each.  A change written as ``{"old", "new"}`` sets the new value."""
+    changes = versions.filter(has_entries(F.col("diff"))).select(
+        "metric_id", "version_id", "changed_by", "changed_at", F.posexplode(J.object_entries(F.col("diff"))).alias("i", "c"))
+    given = F.try_parse_json("c.json")
+    is_pair = F.coalesce(F.array_sort(F.expr("json_object_keys(c.json)")) == F.array(F.lit("new"), F.lit("old")), F.lit(False))
+    value = F.when(is_pair, F.try_variant_get(given, "$.new", "variant")).otherwise(given)
+    values = changes.select("metric_id", F.col("c.key").alias("key"), "version_id", "changed_by",
+                            F.col("changed_at").alias("valid_from"), F.to_json(value).alias("value_json"),
+                            J.comparable(value).alias("same"))
+    property_, stretch = ["metric_id", "key"], F.shiftright("version_id", 16)
+    begun = with_previous(values, property_, F.col("version_id"), stretch, ["same"]).filter(
+        F.col("previous").isNull() | (F.col("same") != F.col("previous.same"))).drop("previous")
+    return with_previous(begun, property_, -F.col("version_id"), -stretch, ["valid_from"]).select(
+        *property_, "version_id", "value_json", "changed_by", "valid_from",
+        F.col("previous.valid_from").alias("valid_to"))
+
+
+def archivable(versions: DataFrame, before) -> DataFrame:
+    """All versions with ``archived``: whether one is older than ``before`` and nothing
+    needs it.  Each metric's two newest versions are needed, and so is the newest one
+    that has a given key, as it holds the key's current value."""
+    newest = versions.groupBy("metric_id").agg(F.max("version_id").alias("newest"))
+    below = versions.select("metric_id", "version_id").join(newest, "metric_id").filter("version_id < newest")
+    second = below.groupBy("metric_id").agg(F.max("version_id").alias("version_id"))
+    current = (versions.select("metric_id", "version_id", F.explode(F.expr("json_object_keys(diff)")).alias("key"))
+               .groupBy("metric_id", "key").agg(F.max("version_id").alias("version_id")))
+    needed = (newest.select(F.col("newest").alias("version_id")).unionByName(second.select("version_id"))
+              .unionByName(current.select("version_id")).distinct().withColumn("needed", F.lit(True)))
+    return versions.join(needed, "version_id", "left").withColumn(
+        "archived", F.col("needed").isNull() & (F.col("changed_at") < F.lit(before).cast("timestamp"))).drop("needed")
+
+
 def lineage_final_paths(lineage: DataFrame) -> DataFrame:
     """Follow each metric's rename chain from every old path to where it ends.
 

@@ -101,3 +101,43 @@ def ingest(messages: DataFrame, store: CatalogStore, at=None, batch: str | None
     store_merges(store, catalog, dev, met, pm, batch, at)
     store.define_aliases(A.build_alias_registry(resolved), batch)
     return store.read()
+
+
+def declared_metrics(messages: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted births, and the metrics that each declares with their paths.  Only
+    births define aliases, so no other message is decoded."""
+    births = M.parse_topics(messages).filter(F.col("msg_type").isin("NBIRTH", "DBIRTH")).select(messages.columns)
+    dec, resolved, gated = stages(births)
+    accepted = write_once(gated.filter("accepted"), f"{work}/births")
+    named = resolved.filter((F.col("resolved_name") != "") & ~F.col("miss")).join(accepted.select("msg_id"), "msg_id")
+    path = paths.metric_path(F.col("group_id"), F.col("edge"), F.col("device"), F.col("resolved_name"))
+    metrics = write_once(named.select("msg_id", "pos", path.alias("uns_path"), "prop_keys", "prop_values",
+                                      F.col("received_at").alias("landed_at")).filter(F.col("uns_path").isNotNull()),
+                         f"{work}/metrics")
+    dec.unpersist()
+    return accepted, metrics
+
+
+def dry_run(messages: DataFrame, catalog: Catalog, work: str) -> DataFrame:
+    """Properties that the landed births would add or change; the catalog stays as it is."""
+    _, metrics = declared_metrics(messages, work)
+    chosen = metrics.join(M.filter_topics(messages).select("msg_id"), "msg_id", "left_semi")
+    merged = C.merge_properties(catalog.metric_properties, catalog.metrics, live_properties(chosen),
+                                order=("msg_id", "pos", "prop_idx"))
+    return merged.filter(F.col("status").isin("inserted", "updated")).select(
+        "uns_path", "key", "status", "type", C.value_json("old_").alias("old_json"), C.value_json().alias("new_json"))
+
+
+def retired_metrics(messages: DataFrame, devices: DataFrame, metrics: DataFrame, work: str) -> DataFrame:
+    """Stored metrics that the latest birth of their device does not declare any more."""
+    births, declared = declared_metrics(messages, work)
+    births = births.filter((F.col("msg_type") == "DBIRTH") & F.col("device").isNotNull()).select(
+        "msg_id", F.col("device_path").alias("path"), "received_at")
+    latest = births.groupBy("path").agg(F.max("msg_id").alias("birth_msg_id"))
+    last = declared.join(births, "msg_id").groupBy("path", "uns_path").agg(
+        F.max("msg_id").alias("last_declared_msg_id"), F.max_by("received_at", "msg_id").alias("last_declared_at"))
+    stored = metrics.select("metric_id", "device_id", "uns_path").join(
+        devices.select("device_id", F.col("uns_path").alias("path")), "device_id").join(latest, "path")
+    return stored.join(last, ["path", "uns_path"], "left").filter(
+        F.col("last_declared_msg_id").isNull() | (F.col("last_declared_msg_id") < F.col("birth_msg_id"))).select(
+        "metric_id", "uns_path", "birth_msg_id", "last_declared_msg_id", "last_declared_at")

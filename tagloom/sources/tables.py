@@ -28,6 +28,10 @@ SCHEMAS = {
                       "message string, finished_at timestamp"),
     "property_edits": ("edit_id bigint, requested_at timestamp, requested_by string, metric_path string, "
                        "pair string"),
+    "request_bodies": "request_id bigint, lane int, created_at timestamp, body string",
+    "request_diffs": "request_id bigint, diff_id bigint, tag_id string, queued_at timestamp",
+    "request_attempts": ("request_id bigint, attempt int, http_status int, error_kind string, message string, "
+                         "finished_at timestamp"),
 }
 
 

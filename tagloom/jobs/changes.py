@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import tagid
 from ..operators import changes as C
+from ..session import new_output_dir
+from ..sources.store import write_once
 from ..sources.tables import read_table
 
 
@@ -41,7 +43,9 @@ def debounce(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_diff_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return C.build_diff_payloads(C.dedupe_events(_events(spark, folder))).drop("actors", "timestamps")
+    """Payloads of all bursts, landed for delivery."""
+    payloads = C.build_diff_payloads(C.dedupe_events(_events(spark, folder)))
+    return write_once(payloads, new_output_dir(spark, "build_diff_payloads")).drop("actors", "timestamps")
 
 
 def burst_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import aliases as A, messages as M
+from ..session import new_output_dir
 from ..sources.messages import read_messages as scan_messages
+from ..sources.store import write_once
 from ..sources.tables import table_path
 
 
@@ -63,9 +65,10 @@ def build_alias_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded metric rows with topic parts, kept for the several passes of
+    """Decoded metric rows with topic parts, written once for the several passes of
     alias resolution (plain rows, uses, two interval sides)."""
-    return A.topic_metrics(_messages(spark, folder)).drop("dataset", "value_bytes").persist()
+    columns = ("msg_id", "pos", "name", "alias", "received_at", "group_id", "msg_type", "edge", "device")
+    return write_once(A.topic_metrics(_messages(spark, folder)).select(*columns), new_output_dir(spark, "metric_rows"))
 
 
 def resolve_aliases(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +77,9 @@ def resolve_aliases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, folder: str, throttle: int = 60):
-    res = A.resolve_aliases(_metrics(spark, folder)).persist()
-    return res, A.rebirth_requests(res.filter("miss"), throttle)
+    """Uses of unknown aliases, and the requests that they lead to."""
+    misses = write_once(A.resolve_aliases(_metrics(spark, folder)).filter("miss"), new_output_dir(spark, "alias_misses"))
+    return misses, A.rebirth_requests(misses, throttle)
 
 
 def rebirth_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ..plans import ingest as I, sync as S
 from ..session import new_output_dir
 from ..sources import sinks
 from ..sources.messages import read_messages
-from ..sources.store import CatalogStore
+from ..sources.store import CatalogStore, write_once
 from ..sources.tables import Catalog, read_table, stage, table_path
 from ..functions.tagid import tag_id_struct
 
@@ -24,9 +24,11 @@ def _messages(spark, folder):
 def gate_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics ready for the catalog: accepted frame, resolved name, path, datatype."""
     dec, resolved, gated = I.stages(_messages(spark, folder))
-    return I.gate_metrics(resolved, gated).select(
+    kept = write_once(I.gate_metrics(resolved, gated).select(
         "msg_id", "pos", "device_path", F.col("resolved_name").alias("name"), "uns_path",
-        F.col("catalog_datatype").alias("datatype"), "tag_id")
+        F.col("catalog_datatype").alias("datatype"), "tag_id"), new_output_dir(spark, "gate_metrics"))
+    dec.unpersist()
+    return kept
 
 
 def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import publish as P
 from ..session import new_output_dir
+from ..sources.store import write_once
 from ..sources.tables import read_table
 
 # Send time used by the registered jobs, so their output is reproducible.
@@ -28,14 +29,9 @@ def assign_batches(spark: SparkSession, folder: str, max_tags: int = 100) -> Dat
     return P.assign_batches(_diffs(spark, folder), max_tags)
 
 
-def _requests(spark, folder, at=SEND_AT):
-    diffs = _diffs(spark, folder).persist()
-    batches = P.assign_batches(diffs)
-    return P.build_requests(P.encode_entries(diffs, at=at), batches), batches
-
-
 def build_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return _requests(spark, folder)[0]
+    diffs = write_once(_diffs(spark, folder), new_output_dir(spark, "normalized_diffs"))
+    return P.build_requests(P.encode_entries(diffs, at=SEND_AT), P.assign_batches(diffs))
 
 
 def split_requests(spark: SparkSession, folder: str, max_bytes: int = 2_000) -> DataFrame:
@@ -62,8 +58,12 @@ def route_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deliver_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Dry-run delivery of every request body; outcomes written once."""
-    reqs, _ = _requests(spark, folder)
+    """Dry-run delivery of every request body.  Batches that are too large are cut,
+    so that only a diff too large alone is left out; such diffs are dead letters."""
     out = new_output_dir(spark, "deliver_requests")
-    P.deliver_requests(reqs, P.accept_all).write.parquet(out)
-    return spark.read.parquet(out)
+    diffs = write_once(_diffs(spark, folder).filter("reject_reason IS NULL"), f"{out}/diffs")
+    entries, max_tags = P.encode_entries(diffs, at=SEND_AT), 100
+    parts = write_once(P.split_requests(entries, P.assign_batches(diffs, max_tags)), f"{out}/parts")
+    write_once(parts.filter("status = 'oversize'").select("payload_id", "lane", "batch_no"), f"{out}/dead_letters")
+    sent = parts.filter("status = 'sent'").withColumn("batch_no", F.col("batch_no") * max_tags + F.col("part_no"))
+    return write_once(P.deliver_requests(P.build_requests(entries, sent), P.accept_all), f"{out}/outcomes")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import history as H, messages as M, reports as R
 from ..session import new_output_dir
 from ..sources.messages import read_messages
+from ..sources.store import write_once
 from ..sources.tables import Catalog, read_table, table_path
 
 
@@ -31,7 +32,8 @@ def property_type_profile(spark: SparkSession, folder: str) -> DataFrame:
 def _message_stages(spark, folder):
     msgs = read_messages(spark, table_path(folder, "spb_messages"))
     parsed = M.parse_topics(msgs)
-    dec = M.decode_chunks(parsed.filter(F.col("reject_reason").isNull())).persist()
+    dec = write_once(M.decode_chunks(parsed.filter(F.col("reject_reason").isNull())),
+                     new_output_dir(spark, "decoded_messages"))
     return msgs, parsed.drop("payload"), dec
 
 

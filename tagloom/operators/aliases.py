@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions import json as J
 from . import messages as M
+from .changes import with_bursts
 
 SCOPE = ("group_id", "edge", "device")
 
@@ -142,8 +143,7 @@ def _throttle_scan(throttle_us: int):
         key, last = None, None
         for pdf in batches:
             emit = []
-            for g, e, d, t in zip(pdf["group_id"], pdf["edge"], pdf["device"], pdf["t"]):
-                k = (g, e, d)
+            for *k, t in zip(pdf["group_id"], pdf["edge"], pdf["device"], pdf["run"], pdf["t"]):
                 if k != key:
                     key, last = k, None
                 if last is None or t - last >= throttle_us:
@@ -161,12 +161,15 @@ def rebirth_requests(misses: DataFrame, throttle: int = 60) -> DataFrame:
     """Throttled rebirth requests per (group_id, edge, device) scope.
 
     A miss at time t emits a request unless one was emitted less than
-    ``throttle`` seconds before.  The greedy rule is sequential, so each scope's
-    distinct miss times are range-sorted and scanned in order by one Arrow
-    stream per partition; no scope is ever held in memory as a whole."""
-    times = (misses.select(*SCOPE, F.unix_micros("received_at").alias("t")).distinct()
-             .repartition(*SCOPE).sortWithinPartitions(*SCOPE, "t"))
-    schema = "group_id string, edge string, device string, t bigint"
+    ``throttle`` seconds before.  After a gap of that length the rule starts
+    afresh, so each scope is cut there and its runs are scanned in different
+    tasks, each in order by one Arrow stream."""
+    misses = misses.select(*SCOPE, F.to_json(F.struct(*SCOPE)).alias("uns_path"), F.col("received_at").alias("arrived_at"),
+                           F.lit(0).alias("lsn"), F.lit(0).alias("pos")).distinct()
+    times = (with_bursts(misses, throttle)
+             .select(*SCOPE, F.unix_micros("first_seen").alias("run"), F.unix_micros("arrived_at").alias("t"))
+             .repartition(*SCOPE, "run").sortWithinPartitions(*SCOPE, "run", "t"))
+    schema = "group_id string, edge string, device string, run bigint, t bigint"
     emitted = times.mapInPandas(_throttle_scan(throttle * 1_000_000), schema)
     return emitted.select(
         *SCOPE, F.timestamp_micros("t").alias("requested_at"),

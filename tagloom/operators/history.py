@@ -65,9 +65,9 @@ def cascade_delete(catalog, device_ids, metric_ids):
     spark = catalog.devices.sparkSession
     dev_ids = spark.createDataFrame([(int(i),) for i in device_ids], "device_id bigint")
     met_ids = spark.createDataFrame([(int(i),) for i in metric_ids], "metric_id bigint")
-    devices = catalog.devices.join(F.broadcast(dev_ids), "device_id", "left_anti")
-    metrics = (catalog.metrics.join(F.broadcast(dev_ids), "device_id", "left_anti")
-               .join(F.broadcast(met_ids), "metric_id", "left_anti"))
+    devices = catalog.devices.join(dev_ids, "device_id", "left_anti")
+    metrics = (catalog.metrics.join(dev_ids, "device_id", "left_anti")
+               .join(met_ids, "metric_id", "left_anti"))
     gone = catalog.metrics.join(metrics.select("metric_id"), "metric_id", "left_anti").select("metric_id")
     props = catalog.metric_properties.join(gone, "metric_id", "left_anti")
     versions = catalog.metric_versions.join(gone, "metric_id", "left_anti")

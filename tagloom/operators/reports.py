@@ -45,7 +45,7 @@ def metric_history(versions: DataFrame, lineage: DataFrame, metric_ids=None) ->
     both = v.unionByName(l_)
     if metric_ids is not None:
         ids = both.sparkSession.createDataFrame([(int(i),) for i in metric_ids], "metric_id bigint")
-        both = both.join(F.broadcast(ids), "metric_id", "left_semi")
+        both = both.join(ids, "metric_id", "left_semi")
     return both.orderBy(F.col("changed_at").desc(), F.col("entry_id").desc())
 
 

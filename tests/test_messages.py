@@ -89,3 +89,20 @@ def test_rebirth_throttle_is_a_greedy_scan(spark):
     reqs = sorted(int(r.requested_at.timestamp() - T0.timestamp())
                   for r in A.rebirth_requests(res.filter("miss"), 60).collect())
     assert reqs == [1000, 1060]
+
+
+def test_repeated_births_add_no_range(spark):
+    names = ["speed"] * 500 + ["torque"] + ["speed"] * 499
+    defs = spark.createDataFrame([("G", "E", None, 5, i, 0, n) for i, n in enumerate(names)],
+                                 "group_id string, edge string, device string, alias int, msg_id bigint, pos int, name string")
+    ranges = sorted((r.msg_id, r.until, r.def_name) for r in A.definition_intervals(defs).collect())
+    assert ranges == [(0, 500, "speed"), (500, 501, "torque"), (501, None, "speed")]
+
+
+def test_a_busy_scope_is_cut_at_gaps(spark):
+    seconds = [0, 30, 59, 60, 119, 121, 500, 559, 560, 4000]
+    misses = spark.createDataFrame([("G", "E", None, T0 + dt.timedelta(seconds=s)) for s in seconds],
+                                   "group_id string, edge string, device string, received_at timestamp")
+    got = sorted((r.requested_at.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()
+                 for r in A.rebirth_requests(misses, throttle=60).collect())
+    assert got == [0, 60, 121, 500, 560, 4000]

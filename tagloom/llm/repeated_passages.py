@@ -173,8 +173,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, core: int | None = None)
             mixed = groups.groupBy("shared").count().filter("count > 1").select("shared")
             places = [*places, send(bitmap_of(groups.join(mixed, "shared").select("place")))]
         found.append(runs.join(groups.filter("n > 1").select(*key), key).select("doc_id", "text_hash", "first", "last"))
-    return functools.reduce(DataFrame.union, found).distinct().groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.array("first", F.col("last") + length)).alias("spans"))
+    return functools.reduce(DataFrame.union, found).groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.array("first", F.col("last") + length)).alias("spans"))
 
 
 REMOVED_DDL = "doc_id bigint, text binary, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"

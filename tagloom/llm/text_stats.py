@@ -7,7 +7,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .rows import id_and_text, slices
+from .rows import id_and_text, slices, staged
 
 #: What ``document_stats`` returns, in order.
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -56,9 +56,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
                           F.coalesce("toxic", F.lit(0)).alias("toxic")).dropDuplicates(["doc_id"])
     share = min(1.0, rows / max(1, known.count()))
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    return id_and_text(docs).join(chosen, "doc_id").select(
+    # The ids are as few as the sample's rows, so the texts of all documents stay where they are.
+    return staged(id_and_text(docs).join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "text", ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int").alias("bad"),
-        F.col("toxic").cast("int").alias("toxic"))
+        F.col("toxic").cast("int").alias("toxic")), "labelled_sample")
 
 
 def flagged_beginnings(sample: DataFrame, ratio: float = 25.0, least: int = 4, most: int = 2000) -> frozenset[bytes]:

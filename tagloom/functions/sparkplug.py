@@ -300,20 +300,23 @@ def decode_rows(msg_id: int, blob: bytes, chunk_size: int):
 
 def decode_batches(batches, chunk_size: int = 10000, keep: tuple = (), schema: pa.Schema = DECODED_T):
     """mapInArrow body: (msg_id, payload, *keep) batches to decoded chunk rows;
-    the ``keep`` columns are copied onto every chunk row of their message."""
+    the ``keep`` columns are copied onto every chunk row of their message.  Rows
+    leave as soon as they hold ``chunk_size`` metrics, so even the largest birth
+    is never a list of Python objects as a whole."""
     for batch in batches:
         ids = batch.column("msg_id").to_pylist()
         blobs = batch.column("payload").to_pylist()
         extra = [batch.column(k).to_pylist() for k in keep]
-        rows = []
+        rows, held = [], 0
         for j, (msg_id, blob) in enumerate(zip(ids, blobs)):
             for row in decode_rows(msg_id, blob or b"", chunk_size):
                 for k, col in zip(keep, extra):
                     row[k] = col[j]
                 rows.append(row)
-            if len(rows) >= 256:
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
-                rows = []
+                held += len(row["metrics"] or ()) + 1
+                if held >= chunk_size:
+                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                    rows, held = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 

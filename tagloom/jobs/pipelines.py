@@ -136,13 +136,16 @@ def read_change_log_resume(spark: SparkSession, folder: str, after_lsn=None) ->
 
 def sync_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Totals across the sync stages, one row per measure."""
+    out = new_output_dir(spark, "sync_stats")
     log = read_table(spark, folder, "change_log")
-    dec = CH.decode_changes(log)
+    # Several totals need these, and each log is decoded once.
+    dec = write_once(CH.decode_changes(log).select("reject"), f"{out}/changes")
+    diffs = write_once(P.normalize_diffs(read_table(spark, folder, "diff_payloads")).select(
+        "payload_id", "writer", "uns_path", "reject_reason"), f"{out}/diffs")
     events = read_table(spark, folder, "diff_events")
-    diffs = P.normalize_diffs(read_table(spark, folder, "diff_payloads"))
     outcomes = read_table(spark, folder, "send_outcomes").distinct()
-    batches = P.assign_batches(diffs)
-    routed = P.route_outcomes(outcomes, batches)
+    batches = write_once(P.assign_batches(diffs), f"{out}/batches")
+    routed = write_once(P.route_outcomes(outcomes, batches), f"{out}/outcomes")
     ent = diffs.filter(F.col("reject_reason").isNull()).select(tag_id_struct(F.col("uns_path"))["escapes"]
                                                                .alias("e"))
     parts = [

@@ -61,7 +61,8 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     inserted = F.col("edit") == "insert"
     return ordered.join(edits, "place").select(
         "conv_id", "place", "step", F.when(~inserted, F.col("turn")).alias("turn"), "edit",
-        F.coalesce("new_role", "old_role").alias("role"), F.when(inserted, "").otherwise(F.col("text")).alias("text"),
+        F.coalesce("new_role", "old_role").alias("role"),
+        F.when(inserted, "").otherwise(F.col("text")).alias("text"),
         F.when(~inserted, F.col("old_role")).alias("old_role"), "fault")
 
 
@@ -69,7 +70,8 @@ def _ordered(turns: DataFrame) -> DataFrame:
     """Every turn with its place in the order of all turns of all conversations."""
     text = F.coalesce("text", F.lit(""))
     rows = turns.select(
-        F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn"), F.coalesce("role", F.lit("")).alias("old_role"),
+        F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn"),
+        F.coalesce("role", F.lit("")).alias("old_role"),
         text.alias("text"), F.right(F.rtrim(text, F.lit(BLANKS)), F.lit(1)).alias("ending"),
         F.unhex(F.sha2(text, 256)).alias("digest"))
     # The last key deals out turns that are copies of each other.

@@ -41,9 +41,9 @@ NOISE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dial
 #: Words in classes and ids of elements that do not belong to an article.
 NOISE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments consent "
-    "cookie cookies disclaimer disqus footer login masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup "
-    "promo promoted promotion recommended related replies reply respond share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split())
+    "cookie cookies disclaimer disqus footer login masthead menu modal nav navbar navigation newsletter notice "
+    "notification pager pagination popup promo promoted promotion recommended related replies reply respond share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 #: Words that say how a page is laid out around such an element: "with-sidebar".
 LAYOUT_WORDS = frozenset("has no with without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -209,7 +209,7 @@ def _labels(tag: str, attributes: str) -> tuple[str, bool]:
                 words = {w.lower() for w in WORD.findall(label)}
                 noise |= not words.isdisjoint(NOISE_WORDS) and words.isdisjoint(LAYOUT_WORDS)
         if name == "class":
-            parts = ("-".join("#" if w.isdigit() or len(re.findall(r"\d", w)) > 2 else w for w in re.split("[-_/]", label.lower()))
-                     for label in value.split())
+            parts = ("-".join("#" if w.isdigit() or len(re.findall(r"\d", w)) > 2 else w
+                              for w in re.split("[-_/]", label.lower())) for label in value.split())
             classes = "".join("." + label for label in sorted(set(parts)))
     return classes, noise

@@ -87,4 +87,5 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length."""
-    return html_extraction.extract_pages(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+    return html_extraction.extract_pages(table(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))

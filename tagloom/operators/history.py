@@ -185,7 +185,8 @@ def property_history(versions: DataFrame) -> DataFrame:
     changes = versions.filter(has_entries(F.col("diff"))).select(
         "metric_id", "version_id", "changed_by", "changed_at", F.posexplode(J.object_entries(F.col("diff"))).alias("i", "c"))
     given = F.try_parse_json("c.json")
-    is_pair = F.coalesce(F.array_sort(F.expr("json_object_keys(c.json)")) == F.array(F.lit("new"), F.lit("old")), F.lit(False))
+    members = F.array_sort(F.expr("json_object_keys(c.json)"))
+    is_pair = F.coalesce(members == F.array(F.lit("new"), F.lit("old")), F.lit(False))
     value = F.when(is_pair, F.try_variant_get(given, "$.new", "variant")).otherwise(given)
     values = changes.select("metric_id", F.col("c.key").alias("key"), "version_id", "changed_by",
                             F.col("changed_at").alias("valid_from"), F.to_json(value).alias("value_json"),

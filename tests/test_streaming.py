@@ -7,6 +7,8 @@ import glob
 import json
 import time
 
+import pytest
+
 from tagloom.session import new_output_dir
 from tagloom.sources.tables import SCHEMAS
 from tagloom.streaming import pipelines, queries as Q
@@ -14,6 +16,18 @@ from tagloom.streaming import pipelines, queries as Q
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
+@pytest.fixture
+def plain_store(spark):
+    """The state store of a session that sets none."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    chosen = spark.conf.get(name)
+    yield
+    assert spark.conf.get(name) == chosen
+    spark.conf.set(name, before)
+
+
 def _events(spark, rows):
     data = [(eid, path, v, "user", [], T0, T0 + dt.timedelta(seconds=s), lsn, 0) for eid, path, v, s, lsn in rows]
     return spark.createDataFrame(data, SCHEMAS["diff_events"])
@@ -32,6 +46,13 @@ def test_first_arrival_survives_batches_and_restarts(spark):
     assert got == [("e1", 1), ("e2", 2), ("e3", 3)]
 
 
+def test_first_arrivals_need_no_setting(spark, plain_store):
+    work = new_output_dir(spark, "test_stream_plain")
+    _events(spark, [("e1", "P", 9, 50, 3), ("e1", "P", 1, 10, 1)]).write.parquet(f"{work}/source")
+    Q.dedupe_events(Q.read_stream(spark, f"{work}/source", "diff_events"), f"{work}/sink", f"{work}/cp").awaitTermination()
+    assert [r.version for r in spark.read.schema(SCHEMAS["diff_events"]).parquet(f"{work}/sink").collect()] == [1]
+
+
 def _until(query, condition):
     """Let a query that runs on go on until ``condition`` holds."""
     for _ in range(600):
@@ -65,6 +86,18 @@ def test_bursts_close_without_input_and_late_events_arrive(spark):
     assert len(closed()) == 4
 
 
+def test_open_bursts_close_after_a_restart_without_input(spark, plain_store):
+    work = new_output_dir(spark, "test_stream_restart")
+    src, sink, cp = f"{work}/source", f"{work}/sink", f"{work}/cp"
+    _events(spark, [("a", "P", 1, 0, 1)]).write.parquet(src)
+    # Stopped between two micro-batches, so that none is left to repeat.
+    query = Q.debounce(Q.read_stream(spark, src, "diff_events"), sink, cp, quiet=3600, every=20)
+    _until(query, lambda: query.lastProgress is not None)
+    query = Q.debounce(Q.read_stream(spark, src, "diff_events"), sink, cp, quiet=0, every=0.2)
+    _until(query, lambda: glob.glob(f"{sink}/*/*.parquet"))
+    assert [r.event_ids for r in spark.read.parquet(sink).collect()] == [["a"]]
+
+
 def test_late_events_do_not_roll_back_the_historian(spark):
     work = new_output_dir(spark, "test_stream_publish")
     src, out, cp = f"{work}/source", f"{work}/out", f"{work}/cp"

@@ -106,3 +106,12 @@ def test_a_busy_scope_is_cut_at_gaps(spark):
     got = sorted((r.requested_at.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()
                  for r in A.rebirth_requests(misses, throttle=60).collect())
     assert got == [0, 60, 121, 500, 560, 4000]
+
+
+def test_large_inputs_are_decoded_in_more_tasks(spark, small, monkeypatch):
+    from tagloom import session
+    from tagloom.sources.tables import read_table
+    messages = read_table(spark, small, "spb_messages")
+    monkeypatch.setattr(session, "TASK_BYTES", 1000)
+    spread = session.spread(messages)
+    assert spread.rdd.getNumPartitions() > 30 and spread.count() == messages.count()

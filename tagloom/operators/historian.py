@@ -21,6 +21,12 @@ def sent_value(json: Column) -> Column:
             .otherwise(json))
 
 
+def by_key(df: DataFrame) -> DataFrame:
+    """``df`` to be joined by sorting both sides.  Spark judges exploded or well
+    compressed rows by the size of their files and would collect them on the driver."""
+    return df.hint("merge")
+
+
 # ------------------------------------------------------------------ deliveries
 def body_entries(bodies: DataFrame) -> DataFrame:
     """One row per entry of every request body, in order; a tag without entries
@@ -39,7 +45,7 @@ def held_entries(bodies: DataFrame, attempts: DataFrame) -> DataFrame:
     """What delivered requests left on the historian: per tag and key the value
     delivered last, and one row with null ``key`` per tag."""
     delivered = attempts.filter(is_success()).groupBy("request_id").agg(F.min("finished_at").alias("at"))
-    entries = body_entries(bodies).join(delivered, "request_id")
+    entries = body_entries(bodies).join(by_key(delivered), "request_id")
     last = entries.filter(F.col("key").isNotNull()).groupBy("tag_id", "key").agg(
         F.max_by(F.struct("json", "same"), F.struct("at", "request_id", "idx")).alias("value"))
     tags = entries.select("tag_id").distinct()
@@ -54,7 +60,7 @@ def catalog_entries(metrics: DataFrame, properties: DataFrame) -> DataFrame:
              .when(kind == "float", J.number(F.col("value_float"))).when(kind == "double", J.number(F.col("value_double")))
              .when(kind == "boolean", F.col("value_bool").cast("string"))
              .when(kind == "string", J.quote(F.col("value_string"))))
-    return (properties.dropDuplicates(["metric_id", "key"]).join(tagged(metrics), "metric_id")
+    return (properties.dropDuplicates(["metric_id", "key"]).join(by_key(tagged(metrics)), "metric_id")
             .select("metric_id", "tag_id", "key", "type", "value_float",
                     sent_value(F.coalesce(value, F.lit("null"))).alias("value_json")))
 
@@ -68,8 +74,8 @@ def tagged(metrics: DataFrame) -> DataFrame:
 def catalog_parity(metrics: DataFrame, properties: DataFrame, held: DataFrame) -> DataFrame:
     """Tags that the historian lacks (missing), holds otherwise than the catalog
     (stale) or holds without a metric (extra), with the keys that differ."""
-    metrics, stored = tagged(metrics), catalog_entries(metrics, properties)
-    tags, values = held.filter("key IS NULL").select("tag_id"), held.filter("key IS NOT NULL")
+    metrics, stored = by_key(tagged(metrics)), by_key(catalog_entries(metrics, properties))
+    tags, values = by_key(held.filter("key IS NULL").select("tag_id")), by_key(held.filter("key IS NOT NULL"))
     keys = F.array_sort(F.collect_set("key")).alias("keys")
     none = F.array().cast("array<string>")
 

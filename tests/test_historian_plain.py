@@ -279,3 +279,13 @@ def test_preview_shows_what_is_not_held(spark, folder):
     got = historian.preview_sync(spark, folder).collect()
     assert {(r.metric_id, r.key): (r.status, None if r.old_json is None else json.loads(r.old_json), json.loads(r.new_json))
             for r in got} == want and len(got) == len(want)
+
+
+def test_the_comparison_collects_no_table_on_the_driver(spark, small):
+    from tagloom.operators import historian
+    from tagloom.sources.tables import read_table
+    metrics, properties, bodies, attempts = (read_table(spark, small, t) for t in (
+        "metrics", "metric_properties", "request_bodies", "request_attempts"))
+    held = historian.held_entries(bodies, attempts)
+    plan = historian.catalog_parity(metrics, properties, held)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -29,32 +29,43 @@ def _raw_segments(path: Column) -> Column:
     return F.filter(F.split(trimmed, "/"), lambda s: s != "")
 
 
-def tag_id_struct(path: Column) -> Column:
-    """struct<tag_id string, escapes int, checksum string>; all null on error.
-
-    ``escapes`` counts replaced characters (whitespace and hex escapes).
-    """
+def _segments(path: Column) -> tuple[Column, Column]:
+    """The trimmed segments, and whether the path has a tag id."""
     segs = F.transform(_raw_segments(path), py_strip)
-    bad = path.isNull() | (F.size(segs) == 0) | F.exists(segs, lambda s: s == "")
+    return segs, path.isNotNull() & (F.size(segs) > 0) & ~F.exists(segs, lambda s: s == "")
+
 
+def _escaped(segs: Column) -> Column:
     def esc(seg: Column) -> Column:
         chars = F.regexp_extract_all(seg, F.lit("(?s)."), 0)
         return F.when(seg.rlike(_KEEP), seg).otherwise(F.array_join(F.transform(chars, _escape_char), ""))
 
+    return F.array_join(F.transform(segs, esc), ".")
+
+
+def tag_id_struct(path: Column) -> Column:
+    """struct<tag_id string, escapes int, checksum string>; all null on error.
+
+    ``escapes`` counts replaced characters (whitespace and hex escapes).
+    """
+    segs, good = _segments(path)
+
     def count(seg: Column) -> Column:
         chars = F.regexp_extract_all(seg, F.lit("(?s)."), 0)
         return F.when(seg.rlike(_KEEP), F.lit(0)).otherwise(
             F.size(F.filter(chars, lambda c: ~c.rlike(f"^[{ALNUM} ._\\-]$")))
         )
 
-    tag = F.array_join(F.transform(segs, esc), ".")
+    tag = _escaped(segs)
     escapes = F.aggregate(F.transform(segs, count), F.lit(0), lambda a, b: a + b)
     checksum = F.lpad(F.lower(F.hex(F.crc32(F.encode(tag, "UTF-8")))), 8, "0")
-    return F.when(~bad, F.struct(tag.alias("tag_id"), escapes.cast("int").alias("escapes"), checksum.alias("checksum"))).otherwise(
+    return F.when(good, F.struct(tag.alias("tag_id"), escapes.cast("int").alias("escapes"), checksum.alias("checksum"))).otherwise(
         F.struct(F.lit(None).cast("string").alias("tag_id"), F.lit(None).cast("int").alias("escapes"),
                  F.lit(None).cast("string").alias("checksum"))
     )
 
 
 def tag_id(path: Column) -> Column:
-    return tag_id_struct(path)["tag_id"]
+    """The tag id alone, without the cost of the other two."""
+    segs, good = _segments(path)
+    return F.when(good, _escaped(segs))

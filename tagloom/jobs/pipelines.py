@@ -12,7 +12,7 @@ from ..sources import sinks
 from ..sources.messages import read_messages
 from ..sources.store import CatalogStore, write_once
 from ..sources.tables import Catalog, read_table, stage, table_path
-from ..functions.tagid import tag_id_struct
+from ..functions.tagid import tag_id, tag_id_struct
 
 SEND_AT = "2026-03-16 00:00:00"
 
@@ -23,12 +23,11 @@ def _messages(spark, folder):
 
 def gate_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Metrics ready for the catalog: accepted frame, resolved name, path, datatype."""
-    dec, resolved, gated = I.stages(_messages(spark, folder))
-    kept = write_once(I.gate_metrics(resolved, gated).select(
+    out = new_output_dir(spark, "gate_metrics")
+    resolved, gated = I.stages(_messages(spark, folder), out)
+    return write_once(I.gate_metrics(resolved, gated).select(
         "msg_id", "pos", "device_path", F.col("resolved_name").alias("name"), "uns_path",
-        F.col("catalog_datatype").alias("datatype"), "tag_id"), new_output_dir(spark, "gate_metrics"))
-    dec.unpersist()
-    return kept
+        F.col("catalog_datatype").alias("datatype"), "tag_id"), f"{out}/metrics")
 
 
 def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +91,10 @@ def dump_frames(spark: SparkSession, folder: str) -> str:
     metric = F.struct(
         F.col("resolved_name").alias("name"), "value_kind", F.col("value_long").cast("string").alias("value_long"),
         "value_double", "value_bool", "value_string", F.base64("value_bytes").alias("value_bytes"),
-        "datatype", F.col("ts_ms").cast("string").alias("ts"), path.alias("uns_path"),
-        tag_id_struct(path)["tag_id"].alias("tag_id"), "property_keys", "property_values", "dataset")
+        "datatype", F.col("ts_ms").cast("string").alias("ts"), "uns_path", "tag_id", "property_keys",
+        "property_values", "dataset")
+    # Columns of their own: tag ids name the path several times, and would derive it as often.
+    res = res.withColumn("uns_path", path).withColumn("tag_id", tag_id(F.col("uns_path")))
     per = res.join(parts, ["msg_id", "pos"], "left").groupBy("msg_id").agg(
         F.array_sort(F.collect_list(F.struct("pos", metric.alias("m")))).alias("ms"))
     frames = dec.select("msg_id").distinct().join(

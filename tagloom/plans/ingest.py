@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions import paths
-from ..functions.tagid import tag_id_struct
+from ..functions.tagid import tag_id
 from ..functions.text import py_strip
 from ..operators import aliases as A, catalog as C, messages as M
 from ..plans.bulk_load import store_merges
@@ -28,14 +28,15 @@ def inferred_datatype() -> F.Column:
             .when(k.isin("float", "double"), "double").otherwise("string"))
 
 
-def stages(messages: DataFrame, prior_aliases: DataFrame | None = None):
-    """Decoded chunks (persisted), resolved metric rows and gated frames.
+def stages(messages: DataFrame, work: str, prior_aliases: DataFrame | None = None):
+    """Resolved metric rows and gated frames.  Decoded chunks are written below
+    ``work`` and read back in parts of a fixed size, however many messages there are.
     ``prior_aliases`` is the alias registry left by earlier messages."""
     parsed = M.parse_topics(messages).filter(F.col("reject_reason").isNull())
-    dec = M.decode_chunks(parsed, keep=A.TOPIC_COLUMNS).persist()
+    dec = write_once(M.decode_chunks(parsed, keep=A.TOPIC_COLUMNS), f"{work}/decoded")
     resolved = A.resolve_aliases(A.topic_metrics(messages, dec), prior_aliases)
     gated = M.gate_frames(M.frames(messages, dec))
-    return dec, resolved, gated
+    return resolved, gated
 
 
 def gate_metrics(resolved: DataFrame, gated: DataFrame, datatype: str = "infer") -> DataFrame:
@@ -53,7 +54,7 @@ def gate_metrics(resolved: DataFrame, gated: DataFrame, datatype: str = "infer")
     else:
         chosen = inferred_datatype()
     return m.withColumn("catalog_datatype", chosen).withColumn(
-        "tag_id", tag_id_struct(F.col("uns_path"))["tag_id"])
+        "tag_id", tag_id(F.col("uns_path")))
 
 
 def live_properties(metrics: DataFrame) -> DataFrame:
@@ -82,10 +83,9 @@ def ingest(messages: DataFrame, store: CatalogStore, at=None, batch: str | None
         return write_once(df, f"{store.work(batch)}/{name}")
 
     catalog, prior = store.read(), store.aliases()
-    dec, resolved, gated = stages(messages, prior)
+    resolved, gated = stages(messages, store.work(batch), prior)
     gated = keep(gated, "frames")
     resolved = keep(resolved.drop("dataset", "value_bytes"), "resolved")
-    dec.unpersist()
     frames = gated.filter("accepted")
     devices_in = frames.select("group_id", "edge", "device", "country", "business_unit", "plant",
                                F.col("device_path").alias("uns_path"), F.col("received_at").alias("landed_at"),
@@ -107,14 +107,13 @@ def declared_metrics(messages: DataFrame, work: str) -> tuple[DataFrame, DataFra
     """Accepted births, and the metrics that each declares with their paths.  Only
     births define aliases, so no other message is decoded."""
     births = M.parse_topics(messages).filter(F.col("msg_type").isin("NBIRTH", "DBIRTH")).select(messages.columns)
-    dec, resolved, gated = stages(births)
+    resolved, gated = stages(births, work)
     accepted = write_once(gated.filter("accepted"), f"{work}/births")
     named = resolved.filter((F.col("resolved_name") != "") & ~F.col("miss")).join(accepted.select("msg_id"), "msg_id")
     path = paths.metric_path(F.col("group_id"), F.col("edge"), F.col("device"), F.col("resolved_name"))
     metrics = write_once(named.select("msg_id", "pos", path.alias("uns_path"), "prop_keys", "prop_values",
                                       F.col("received_at").alias("landed_at")).filter(F.col("uns_path").isNotNull()),
                          f"{work}/metrics")
-    dec.unpersist()
     return accepted, metrics
 
 

@@ -115,3 +115,14 @@ def test_large_inputs_are_decoded_in_more_tasks(spark, small, monkeypatch):
     monkeypatch.setattr(session, "TASK_BYTES", 1000)
     spread = session.spread(messages)
     assert spread.rdd.getNumPartitions() > 30 and spread.count() == messages.count()
+
+
+def test_decoded_chunks_are_read_in_parts(spark):
+    from tagloom.plans import ingest
+    from tagloom.session import new_output_dir
+    msgs = _messages(spark, [(0, "spBv1.0/G/DBIRTH/E/D", _birth([(5, "device_temp")]))])
+    resolved, gated = ingest.stages(msgs, new_output_dir(spark, "test_stages"))
+    for df in (resolved, gated):
+        assert df.count() == 1
+        # A cached part is read whole by one task, a file is not.
+        assert "InMemoryTableScan" not in df._jdf.queryExecution().executedPlan().toString()

@@ -7,11 +7,16 @@ import os
 import string
 from array import array
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 800_000
+#: Text to encode at a time.  The more it is, the fewer words are looked up again.
+ENCODED_CHARS = 2 << 20
 #: Words that show whether a tokenizer lower-cases letters and parts them from punctuation.
 PROBES = ('("Été."', "Straße),", "RIVER!?", "dogs'", "[ÀÞæ]")
 
@@ -45,14 +50,25 @@ class TextEncoder(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._ids(texts)
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        distinct = set().union(*words)
+        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self]
         if len(self) + len(new) > self.limit:
             self.clear()
-            new = list(distinct)
+            new = distinct
         self._learn(new)
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+        found = [self[w] for w in distinct]
+        # Ids of the distinct words in a row, and for every id of the texts its place there.
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = coded.indices.to_numpy()
+        counts = sizes[word]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], counts)
+        places += np.arange(len(places))
+        ids = np.frombuffer(b"".join(found), np.uint32)[places].tobytes()
+        cuts = (4 * ends[words.offsets.to_numpy()]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _learn(self, words: list[str]) -> None:
         whole, cores, parted = [], set(), []

@@ -10,9 +10,9 @@ left to right.
 Word counts do not fit into a task when the corpus is large.  So documents are
 kept in chunks of about a million words, numbered within their chunk, and each
 chunk gets the counts of its own words by a join.  Sequences are counted in parts
-of the range of their 64-bit hashes.  Each chunk sends its sequences to the parts
-and gets the totals back, then in the same way the weights of its failure arcs,
-and builds the automaton that its own texts need.
+of the range of their 64-bit hashes.  Each chunk asks the parts which of its
+sequences may recur, then for the totals of these, then for the weights of its
+failure arcs, and follows the automaton through its own texts.
 """
 
 from __future__ import annotations
@@ -159,79 +159,127 @@ def build_automaton(unigrams: list[int], tokens: int, vocabulary: int,
     return out
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, where one of each is, and which of them every key is."""
+    order = keys.argsort()
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], place
+
+
 class ChunkSequences:
     """The distinct sequences of a chunk in order of their hashes, ``keys``: where
     each one starts in ``text``, whether it is a ``triple``, and its ``counts`` in training documents."""
 
     def __init__(self, row: dict, tokens: int, vocabulary: int):
-        ids = np.frombuffer(row["ids"], np.int32)
+        self.ids = ids = np.frombuffer(row["ids"], np.int32)
         self.hashes, self.totals = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["totals"], np.int64)
         self.single = (self.totals + 1) / (tokens + vocabulary + 1)
-        self.text = np.where(self.hashes[ids] == _END_HASH, -1, ids)
+        h = self.hashes[ids]
         # A sequence cannot recur more often than its words do.
-        able = (self.text >= 0) & (self.totals[ids] >= LEAST_COUNT)
+        able = (h != _END_HASH) & (self.totals[ids] >= LEAST_COUNT)
         pairs = able[:-1] & able[1:]
-        h = self.hashes[ids]
         two = mix(mix(h[:-1]) + h[1:])
         three = mix(two[:-1] + h[2:])
         twos, threes = np.flatnonzero(pairs), np.flatnonzero(pairs[:-1] & pairs[1:])
-        self.keys, first, place = np.unique(np.concatenate([two[twos], three[threes]]), return_index=True, return_inverse=True)
-        self.start, self.triple = np.concatenate([twos, threes])[first], first >= len(twos)
-        self.pair_at = np.full(len(ids), -1)
-        self.pair_at[twos] = place[:len(twos)]
+        starts = np.concatenate([twos, threes])
+        self.keys, first, place = distinct(np.concatenate([two[twos], three[threes]]))
+        self.start, self.triple = starts[first], first >= len(twos)
+        self.pair_at, self.triple_at = np.full(len(ids), -1), np.full(len(ids), -1)
+        self.pair_at[twos], self.triple_at[threes] = place[:len(twos)], place[len(twos):]
         taught = np.repeat(np.array(row["learned"], bool), row["sizes"])
-        self.counts = np.bincount(place, taught[np.concatenate([twos, threes])], len(self.keys))
-        # Answers of the parts, as far as they are there: totals (negative but in one chunk), then failure weights.
-        answers = [b"".join(a["answer"] for a in row["answers"] or () if a["step"] == step) for step in range(3)]
-        found = np.frombuffer(answers[0])
-        self.mine, self.kept = found > 0, np.abs(found)
-        self.word_order = np.argsort(self.hashes)
+        self.counts = np.bincount(place, taught[starts], len(self.keys)).astype(np.int32)
+        self._read(row["answers"] or ())
+
+    def _read(self, answers: Iterable[dict]) -> None:
+        """What the parts have answered so far, in the order of the questions."""
+        bits = [np.unpackbits(np.frombuffer(a["answer"], np.uint8), count=a["n"]) for a in answers if a["step"] == 0]
+        self.recurring = np.flatnonzero(np.concatenate(bits)) if bits else np.zeros(0, np.int64)
+        self.mine, self.kept = np.zeros(len(self.keys), bool), np.zeros(len(self.keys))
         self.after_word, self.after_pair = np.zeros(len(self.hashes)), np.zeros(len(self.keys))
-        if answers[1]:
-            self.after_word[self.word_order] = np.frombuffer(answers[1])
-        if answers[2]:
-            self.after_pair[self.histories()] = np.frombuffer(answers[2])
-
-    def histories(self) -> np.ndarray:
-        return np.flatnonzero((self.kept > 0) & ~self.triple)
+        order = np.argsort(self.hashes)
+        self.word_histories = order[self.totals[order] >= LEAST_COUNT]
+        totals, words, pairs = (b"".join(a["answer"] for a in answers if a["step"] == step) for step in (1, 2, 3))
+        if totals:
+            found = np.frombuffer(totals, np.int64)
+            self.mine[self.recurring], self.kept[self.recurring] = found & 1, found >> 1
+        self.pair_histories = np.flatnonzero((self.kept > 0) & ~self.triple)
+        if words:
+            self.after_word[self.word_histories] = np.frombuffer(words)
+        if pairs:
+            self.after_pair[self.pair_histories] = np.frombuffer(pairs)
 
     def question(self, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys in order and what this chunk adds to each: the counts of sequences, or
-        the probability of the followers of each history with it and without its first word."""
+        """Keys in order and what this chunk adds to each: counts of all sequences, then of those that
+        may recur, then the probability of the followers of each history with it and without its first word."""
         if step == 0:
-            return self.keys, self.counts[:, None]
-        at = np.flatnonzero(self.mine & (self.triple == (step == 2)))
-        start = self.start[at]
+            return self.keys, self.counts
         if step == 1:
-            history, last = self.text[start], self.text[start + 1]
+            return self.keys[self.recurring], self.counts[self.recurring]
+        at = np.flatnonzero(self.mine & (self.triple == (step == 3)) & (self.kept > 0))
+        start = self.start[at]
+        if step == 2:
+            history, last = self.ids[start], self.ids[start + 1]
             values = (self.kept[at] - DISCOUNT) / self.totals[history], self.single[last]
-            chosen, keys = self.word_order, self.hashes
+            chosen, keys = self.word_histories, self.hashes
         else:
             history, below = self.pair_at[start], self.pair_at[start + 1]
-            middle, last = self.text[start + 1], self.text[start + 2]
+            middle, last = self.ids[start + 1], self.ids[start + 2]
             values = (self.kept[at] - DISCOUNT) / self.kept[history], np.where(
                 self.kept[below] > 0, (self.kept[below] - DISCOUNT) / self.totals[middle],
                 self.after_word[middle] * self.single[last])
-            chosen, keys = self.histories(), self.keys
+            chosen, keys = self.pair_histories, self.keys
         return keys[chosen], np.stack([np.bincount(history, v, len(keys))[chosen] for v in values], axis=1)
 
-    def automaton(self, tokens: int, vocabulary: int) -> BackoffAutomaton:
-        sequences, left = {}, {(int(w),): self.after_word[w] for w in np.flatnonzero(self.after_word)}
-        for size in (2, 3):
-            at = np.flatnonzero((self.kept > 0) & (self.triple == (size == 3)))
-            words = list(zip(*(self.text[self.start[at] + i].tolist() for i in range(size))))
-            sequences.update(zip(words, self.kept[at].tolist()))
-            if size == 2:
-                left.update((w, x) for w, x in zip(words, self.after_pair[at].tolist()) if x)
-        return build_automaton(self.totals.tolist(), tokens, vocabulary, sequences, left)
+    def extra(self) -> np.ndarray:
+        """What the histories add to the unigram score of each word: what ``BackoffAutomaton``
+        adds on its way.  Its state depends on the last two words alone, so all words are scored at once."""
+        def log(values, where):
+            return np.log10(values, out=np.zeros(len(where)), where=where)
+
+        kept, after_pair = np.append(self.kept, 0.0), np.append(self.after_pair, 0.0)  # place -1: no sequence
+        pairs, triples = kept[self.pair_at], kept[self.triple_at]
+        single, history = self.single[self.ids], self.totals[self.ids]
+        out = np.zeros(len(self.ids))
+        known, weight = pairs[:-1] > 0, self.after_word[self.ids[:-1]]
+        out[1:] = log(np.where(known, (pairs[:-1] - DISCOUNT) / np.maximum(history[:-1], 1) / single[1:], weight),
+                      known | (weight > 0))
+        known, weight = triples[:-2] > 0, after_pair[self.pair_at[:-2]]
+        longer = log(np.where(known, (triples[:-2] - DISCOUNT) / np.maximum(pairs[:-2], 1) / single[2:], weight),
+                     known | (weight > 0))
+        out[2:] = np.where(known, longer, out[2:] + longer)
+        return out
 
 
 _END_HASH = np.uint64(xxhash.xxh64_intdigest(END))
 
 
+def pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The first 40 bits of sorted keys as steps from one to the next, with counts up to ``LEAST_COUNT``.
+    All first bytes come first, then all second ones, so that the last ones, mostly zero, compress well."""
+    steps = np.diff(keys >> np.uint64(24), prepend=np.uint64(0)) << np.uint64(2)
+    steps |= np.minimum(counts, LEAST_COUNT).astype(np.uint64)
+    return steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+
+def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(packed, np.uint8).reshape(6, -1)
+    steps = np.zeros((planes.shape[1], 8), np.uint8)
+    steps[:, :6] = planes.T
+    steps = steps.view("<u8")[:, 0]
+    return np.cumsum(steps >> np.uint64(2)), (steps & np.uint64(3)).astype(np.int32)
+
+
 def ask_parts(chunks: DataFrame, step: int, tokens: int, vocabulary: int, part_words: int) -> DataFrame:
-    """Add up what all chunks have for each key and answer every chunk, in the order of its keys."""
+    """Add up what all chunks have for each key and answer every chunk, in the order of its keys.
+
+    Most sequences do not recur.  So the first step sends short hashes, which may
+    be shared, and only tells which sequences may recur; the next one counts these exactly."""
     parts = tokens // part_words + 1
+    kind = np.int32 if step == 1 else float
 
     def ask(batches):
         for batch in batches:
@@ -239,32 +287,42 @@ def ask_parts(chunks: DataFrame, step: int, tokens: int, vocabulary: int, part_w
                 row = batch.slice(i, 1).to_pylist()[0]
                 keys, values = ChunkSequences(row, tokens, vocabulary).question(step)
                 part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-                found, starts = np.unique(part, return_index=True)
-                ends = [*starts[1:], len(keys)]
+                starts = np.flatnonzero(np.diff(part, prepend=-1))
+                cuts = list(zip(starts, [*starts[1:], len(keys)]))
+                if step == 0:
+                    sent = [pack_counts(keys[a:b], values[a:b]) for a, b in cuts], [b""] * len(cuts)
+                else:
+                    sent = [keys[a:b].tobytes() for a, b in cuts], [values[a:b].astype(kind).tobytes() for a, b in cuts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, pa.int64()), pa.array([row["chunk"]] * len(found), pa.int64()),
-                     pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                     pa.array([values[a:b].astype(np.int32 if step == 0 else float).tobytes() for a, b in zip(starts, ends)],
-                              pa.binary())], names=["part", "chunk", "keys", "values"])
+                    [pa.array(part[starts]), pa.array([row["chunk"]] * len(cuts), pa.int64()),
+                     *(pa.array(x, pa.binary()) for x in sent)], names=["part", "chunk", "keys", "values"])
 
     def answer(rows):
         rows = rows.sort_by("chunk")
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()])
-        values = np.concatenate([np.frombuffer(v, np.int32 if step == 0 else float) for v in rows["values"].to_pylist()])
-        values = values.reshape(len(keys), -1)
-        _, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        sums = [np.bincount(place, v) for v in values.T]
         if step == 0:
-            out = -np.where(sums[0] >= LEAST_COUNT, sums[0], 0.0)[place]
-            out[first] *= -1
+            sent = [unpack_counts(k) for k in rows["keys"].to_pylist()]
+        else:
+            sent = [(np.frombuffer(k, np.uint64), np.frombuffer(v, kind)) for k, v in zip(
+                rows["keys"].to_pylist(), rows["values"].to_pylist())]
+        ends = np.cumsum([len(k) for k, _ in sent])
+        keys, values = (np.concatenate(x) for x in zip(*sent))
+        _, first, place = distinct(keys)
+        sums = [np.bincount(place, v) for v in values.reshape(len(keys), -1).T]
+        if step == 0:
+            out = (sums[0] >= LEAST_COUNT)[place]
+        elif step == 1:
+            # Twice the total, and one more for the chunk that speaks for the sequence from now on.
+            out = 2 * np.where(sums[0] >= LEAST_COUNT, sums[0], 0).astype(np.int64)[place]
+            out[first] += 1
         else:
             out = np.where(sums[0] > 0, np.maximum(1 - sums[0], 1e-9) / np.maximum(1 - sums[1], 1e-9), 0.0)[place]
-        ends = np.cumsum([len(k) // 8 for k in rows["keys"].to_pylist()])
+        found = np.split(out, ends[:-1])
         return pa.table({"chunk": rows["chunk"], "step": pa.array([step] * len(ends), pa.int32()), "part": rows["part"],
-                         "answer": pa.array([x.tobytes() for x in np.split(out, ends[:-1])], pa.binary())})
+                         "n": pa.array(map(len, found), pa.int32()),
+                         "answer": pa.array([(np.packbits(x) if step == 0 else x).tobytes() for x in found], pa.binary())})
 
     return staged(chunks.mapInArrow(ask, "part bigint, chunk bigint, keys binary, values binary").groupBy(
-        "part").applyInArrow(answer, "chunk bigint, step int, part bigint, answer binary"), "language_model")
+        "part").applyInArrow(answer, "chunk bigint, step int, part bigint, n int, answer binary"), "language_model")
 
 
 def score_documents(docs: DataFrame, held_out: Callable[[int | None], bool] = held_out_seventh,
@@ -301,24 +359,23 @@ def score_documents(docs: DataFrame, held_out: Callable[[int | None], bool] = he
     counted = staged(chunks.drop("counts").join(known, "chunk", "left").mapInArrow(
         add_totals, "chunk bigint, doc_ids array<bigint>, learned array<boolean>, sizes array<int>, ids binary, "
                     "hashes binary, totals binary"), "language_model")
-    asking = counted.withColumn("answers", F.expr("CAST(NULL AS array<struct<step:int,part:bigint,answer:binary>>)"))
+    asking = counted.withColumn("answers", F.expr("CAST(NULL AS array<struct<step:int,part:bigint,n:int,answer:binary>>)"))
     answers = None
-    for step in range(3):
+    for step in range(4):
         more = ask_parts(asking, step, tokens, vocabulary, part_words)
         answers = more if answers is None else answers.union(more)
         asking = counted.join(answers.groupBy("chunk").agg(
-            F.array_sort(F.collect_list(F.struct("step", "part", "answer"))).alias("answers")), "chunk", "left")
+            F.array_sort(F.collect_list(F.struct("step", "part", "n", "answer"))).alias("answers")), "chunk", "left")
 
     def run(batches):
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
                 chunk = ChunkSequences(row.to_pylist()[0], tokens, vocabulary)
-                model = chunk.automaton(tokens, vocabulary)
-                sizes, ids = row["sizes"].flatten().to_numpy(), np.frombuffer(row["ids"][0].as_py(), np.int32)
+                sizes, ids = row["sizes"].flatten().to_numpy(), chunk.ids
                 starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
                 base = np.add.reduceat(np.log10(chunk.single)[ids], starts)
-                extra = np.array([model.extra(chunk.text[a:a + n].tolist()) for a, n in zip(starts, sizes)])
+                extra = np.add.reduceat(chunk.extra(), starts)
                 yield pa.RecordBatch.from_arrays(
                     [row["doc_ids"].flatten(), pc.invert(row["learned"].flatten()), pa.array(sizes.astype(np.int64)),
                      pa.array(np.add.reduceat((chunk.totals > 0)[ids].astype(np.int64), starts)),

@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .encoding import text_encoder
+from .encoding import ENCODED_CHARS, text_encoder
 from .rows import id_and_text, slices, staged
 
 #: Pieces that one task packs together.
@@ -33,7 +33,7 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int |
 
     def encode(batches):
         encoder = text_encoder(tokenizer)
-        for part, texts in slices(batches):
+        for part, texts in slices(batches, size=ENCODED_CHARS):
             ids = [x + end for x in encoder.encode(texts)]
             cuts = [(k, n, a, min(capacity, len(x) // 4 - a)) for k, x in enumerate(ids)
                     for n, a in enumerate(range(0, len(x) // 4, capacity))]

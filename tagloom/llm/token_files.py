@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from .encoding import text_encoder
+from .encoding import ENCODED_CHARS, text_encoder
 from .rows import id_and_text, slices
 
 FILE_DDL = "doc_id bigint, shard int, before bigint, n_tokens bigint, ids array<int>"
@@ -34,7 +34,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
 
     def encode(batches):
         encoder, shard, before = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for part, texts in slices(batches):
+        for part, texts in slices(batches, size=ENCODED_CHARS):
             ids = [x + end for x in encoder.encode(texts)]
             counts = np.array([len(x) // 4 for x in ids], np.int64)
             ends = np.concatenate([[0], np.cumsum(counts)])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tagloom.llm import language_model as lm
@@ -73,3 +75,14 @@ def test_every_recurring_sequence_counts_in_any_chunk(spark):
     for r in lm.score_documents(docs, chunk_words=5000, part_words=9000).collect():
         want = model.extra([place.get(w, -1) for w in words(texts[r.doc_id])])
         assert r.score - r.base_score == pytest.approx(want, abs=1e-6)
+
+
+def test_screening_takes_few_bytes_and_misses_no_key():
+    """A sequence that does not recur costs the exchange a third of a full hash with its count."""
+    rng = np.random.default_rng(5)
+    keys = np.unique(rng.integers(0, 1 << 64, 200_000, np.uint64))
+    counts = rng.integers(0, 5, len(keys))
+    packed = lm.pack_counts(keys, counts)
+    short, least = lm.unpack_counts(packed)
+    assert (short == keys >> np.uint64(24)).all() and (least == np.minimum(counts, lm.LEAST_COUNT)).all()
+    assert len(zlib.compress(packed)) < 12 * len(keys) / 3

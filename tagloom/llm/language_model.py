@@ -8,11 +8,13 @@ words, to the state of the shorter history.  A text is scored in one pass from
 left to right.
 
 Word counts do not fit into a task when the corpus is large.  So documents are
-kept in chunks of about a million words, numbered within their chunk, and each
-chunk gets the counts of its own words by a join.  Sequences are counted in parts
-of the range of their 64-bit hashes.  Each chunk asks the parts which of its
-sequences may recur, then for the totals of these, then for the weights of its
-failure arcs, and follows the automaton through its own texts.
+kept in chunks of about a million words, numbered within their chunk.  Words and
+sequences are told apart by 64-bit hashes and counted in parts of the range of
+these.  Each chunk asks the parts for the totals of its words, then which of its
+pairs may recur, then for the totals of the sequences made of these, then for the
+weights of its failure arcs, and follows the automaton through its own texts.
+Chunks and answers are kept in the same buckets, so that only questions and
+answers are exchanged, never texts.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from .near_duplicates import mix
-from .rows import id_and_text, slices, staged
+from .rows import id_and_text, slices, staged_by
 
 CHUNK_WORDS = 1 << 20
 #: Training words for each part of the range of hashes.
@@ -42,8 +44,8 @@ LEAST_COUNT = 2
 DISCOUNT = 0.5
 END = b""
 
-CHUNK_DDL = ("chunk bigint, doc_ids array<bigint>, learned array<boolean>, sizes array<int>, ids binary, "
-             "words array<binary>, counts array<int>")
+CHUNK_DDL = ("chunk bigint, doc_ids array<bigint>, learned array<boolean>, sizes array<int>, taught bigint, "
+             "ids binary, hashes binary")
 SCORE_DDL = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
              "base_score double, score double")
 
@@ -54,19 +56,18 @@ def held_out_seventh(doc_id: int | None) -> bool:
 
 
 def number_words(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_words: int = CHUNK_WORDS) -> DataFrame:
-    """Chunks of documents as word numbers, with each chunk's words and how often
-    its training documents have them.  Every document ends with the word ``END``."""
+    """Chunks of documents as word numbers, with the hashes of each chunk's words and
+    the length of its training documents.  Every document ends with the word ``END``."""
     def run(batches):
         chunk = TaskContext.get().partitionId() << 24
         numbers, ids, sizes, docs_in, learned = defaultdict(count().__next__), [], [], [], []
 
         def row():
-            tokens = np.concatenate(ids)
-            taught = tokens[np.repeat(learned, sizes)]
-            counts = np.bincount(taught, minlength=len(numbers)).astype(np.int32)
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
             return pa.RecordBatch.from_pylist([{
-                "chunk": chunk, "doc_ids": docs_in, "learned": learned, "sizes": sizes, "ids": tokens.tobytes(),
-                "words": list(numbers), "counts": counts}], schema=_CHUNK_SCHEMA)
+                "chunk": chunk, "doc_ids": docs_in, "learned": learned, "sizes": sizes,
+                "taught": sum(n for n, taught in zip(sizes, learned) if taught),
+                "ids": packed(np.concatenate(ids)), "hashes": packed(hashes)}], schema=_CHUNK_SCHEMA)
 
         words = 0
         for part, texts in slices(batches):
@@ -90,8 +91,24 @@ def number_words(docs: DataFrame, held_out: Callable[[int | None], bool], chunk_
 
 _CHUNK_SCHEMA = pa.schema([
     ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("learned", pa.list_(pa.bool_())),
-    ("sizes", pa.list_(pa.int32())), ("ids", pa.binary()), ("words", pa.list_(pa.binary())),
-    ("counts", pa.list_(pa.int32()))])
+    ("sizes", pa.list_(pa.int32())), ("taught", pa.int64()), ("ids", pa.binary()), ("hashes", pa.binary())])
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers: first the lowest byte of each, then the next one of each, and so on."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def rounded(values: np.ndarray) -> np.ndarray:
+    """To eleven digits: the last bytes of a number do not compress."""
+    return (values.view(np.uint64) & ~np.uint64(0xFFFF)).view(np.float64)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    columns = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(kind).reshape(-1)
 
 
 @dataclass
@@ -165,74 +182,101 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ordered = keys[order]
     new = np.ones(len(keys), bool)
     new[1:] = ordered[1:] != ordered[:-1]
-    place = np.empty(len(keys), np.int64)
+    place = np.empty(len(keys), np.int32)
     place[order] = np.cumsum(new) - 1
     return ordered[new], order[new], place
 
 
+#: What chunks ask for, one after the other, and the kind of number in the answers.
+QUESTIONS = {"words": np.int64, "recurring": np.uint8, "sequences": np.int64, "weights": np.float64}
+
+
 class ChunkSequences:
-    """The distinct sequences of a chunk in order of their hashes, ``keys``: where
-    each one starts in ``text``, whether it is a ``triple``, and its ``counts`` in training documents."""
+    """The words and sequences of a chunk as far as its questions have been answered.
+
+    ``keys`` and ``values()`` are its next question: hashes in order, and what this chunk adds to each."""
 
     def __init__(self, row: dict, tokens: int, vocabulary: int):
-        self.ids = ids = np.frombuffer(row["ids"], np.int32)
-        self.hashes, self.totals = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["totals"], np.int64)
-        self.single = (self.totals + 1) / (tokens + vocabulary + 1)
-        h = self.hashes[ids]
+        self.ids, self.hashes = unpacked(row["ids"], np.int32), unpacked(row["hashes"], np.uint64)
+        self.taught, self.words = np.repeat(np.array(row["learned"], bool), row["sizes"]), tokens + vocabulary + 1
+        self.order = self.hashes.argsort()
+        self.keys = self.hashes[self.order]
+        self.values = lambda: np.bincount(self.ids, self.taught, len(self.hashes))[self.order]
+        for name, read in zip(QUESTIONS, (self._read_words, self._read_recurring, self._read_sequences,
+                                          self._read_weights)):
+            if name in row:
+                kind = QUESTIONS[name]
+                read(np.concatenate([np.zeros(0, kind), *(unpacked(a["answer"], kind) for a in row[name] or ())]))
+
+    def _read_words(self, found: np.ndarray) -> None:
+        """Next: how often training documents have each pair of words."""
+        self.totals = np.empty(len(found), np.int64)
+        self.totals[self.order] = found >> 1
+        self.single = (self.totals + 1) / self.words
+        h = self.hashes[self.ids]
         # A sequence cannot recur more often than its words do.
-        able = (h != _END_HASH) & (self.totals[ids] >= LEAST_COUNT)
-        pairs = able[:-1] & able[1:]
-        two = mix(mix(h[:-1]) + h[1:])
-        three = mix(two[:-1] + h[2:])
-        twos, threes = np.flatnonzero(pairs), np.flatnonzero(pairs[:-1] & pairs[1:])
+        able = (h != _END_HASH) & (self.totals[self.ids] >= LEAST_COUNT)
+        self.twos = np.flatnonzero(able[:-1] & able[1:])
+        self.two = mix(mix(h[self.twos]) + h[self.twos + 1])
+        self._count(self.two, self.twos)
+
+    def _count(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        # The last byte is left out: it would cost the exchange more than it tells.
+        self.keys, first, self.place = distinct(hashes & ~np.uint64(255))
+        self.values = lambda: np.bincount(self.place, self.taught[starts], len(self.keys))
+        return first
+
+    def _read_recurring(self, found: np.ndarray) -> None:
+        """Next: how often they have each pair that may recur, and each triple of two such pairs."""
+        may = found[self.place] > 0
+        twos, two = self.twos[may], self.two[may]
+        recurs = np.zeros(len(self.ids), bool)
+        recurs[twos] = True
+        longer = recurs[twos + 1]
+        threes = twos[longer]
         starts = np.concatenate([twos, threes])
-        self.keys, first, place = distinct(np.concatenate([two[twos], three[threes]]))
+        first = self._count(np.concatenate([two, mix(two[longer] + self.hashes[self.ids[threes + 2]])]), starts)
         self.start, self.triple = starts[first], first >= len(twos)
-        self.pair_at, self.triple_at = np.full(len(ids), -1), np.full(len(ids), -1)
-        self.pair_at[twos], self.triple_at[threes] = place[:len(twos)], place[len(twos):]
-        taught = np.repeat(np.array(row["learned"], bool), row["sizes"])
-        self.counts = np.bincount(place, taught[starts], len(self.keys)).astype(np.int32)
-        self._read(row["answers"] or ())
-
-    def _read(self, answers: Iterable[dict]) -> None:
-        """What the parts have answered so far, in the order of the questions."""
-        bits = [np.unpackbits(np.frombuffer(a["answer"], np.uint8), count=a["n"]) for a in answers if a["step"] == 0]
-        self.recurring = np.flatnonzero(np.concatenate(bits)) if bits else np.zeros(0, np.int64)
-        self.mine, self.kept = np.zeros(len(self.keys), bool), np.zeros(len(self.keys))
-        self.after_word, self.after_pair = np.zeros(len(self.hashes)), np.zeros(len(self.keys))
-        order = np.argsort(self.hashes)
-        self.word_histories = order[self.totals[order] >= LEAST_COUNT]
-        totals, words, pairs = (b"".join(a["answer"] for a in answers if a["step"] == step) for step in (1, 2, 3))
-        if totals:
-            found = np.frombuffer(totals, np.int64)
-            self.mine[self.recurring], self.kept[self.recurring] = found & 1, found >> 1
-        self.pair_histories = np.flatnonzero((self.kept > 0) & ~self.triple)
-        if words:
-            self.after_word[self.word_histories] = np.frombuffer(words)
-        if pairs:
-            self.after_pair[self.pair_histories] = np.frombuffer(pairs)
-
-    def question(self, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys in order and what this chunk adds to each: counts of all sequences, then of those that
-        may recur, then the probability of the followers of each history with it and without its first word."""
-        if step == 0:
-            return self.keys, self.counts
-        if step == 1:
-            return self.keys[self.recurring], self.counts[self.recurring]
-        at = np.flatnonzero(self.mine & (self.triple == (step == 3)) & (self.kept > 0))
-        start = self.start[at]
-        if step == 2:
-            history, last = self.ids[start], self.ids[start + 1]
-            values = (self.kept[at] - DISCOUNT) / self.totals[history], self.single[last]
-            chosen, keys = self.word_histories, self.hashes
-        else:
-            history, below = self.pair_at[start], self.pair_at[start + 1]
-            middle, last = self.ids[start + 1], self.ids[start + 2]
-            values = (self.kept[at] - DISCOUNT) / self.kept[history], np.where(
-                self.kept[below] > 0, (self.kept[below] - DISCOUNT) / self.totals[middle],
-                self.after_word[middle] * self.single[last])
-            chosen, keys = self.pair_histories, self.keys
-        return keys[chosen], np.stack([np.bincount(history, v, len(keys))[chosen] for v in values], axis=1)
+        self.pair_at, self.triple_at = (np.full(len(self.ids), -1, np.int32) for _ in range(2))
+        self.pair_at[twos], self.triple_at[threes] = self.place[:len(twos)], self.place[len(twos):]
+        self.twos = self.two = None
+
+    def _read_sequences(self, found: np.ndarray) -> None:
+        """Next: the probability of the followers of each history with it and without its first word.
+        One chunk alone speaks for each sequence."""
+        self.kept = (found >> 1).astype(float)
+        mine = (found & 1 > 0) & (self.kept > 0)
+        pairs, triples = np.flatnonzero(mine & ~self.triple), np.flatnonzero(mine & self.triple)
+        # A pair's weight matters where no kept triple goes on from it.
+        asked = np.zeros(len(self.kept), bool)
+        asked[self.pair_at[(self.pair_at >= 0) & (np.append(self.kept, 0.0)[self.triple_at] == 0)]] = True
+        asked[self.pair_at[self.start[triples]]] = True
+        self.word_histories = np.flatnonzero(self.totals >= LEAST_COUNT)
+        self.pair_histories = np.flatnonzero(asked & (self.kept > 0))
+        keys = np.concatenate([self.hashes[self.word_histories], self.keys[self.pair_histories]])
+        self.order = keys.argsort()
+        self.keys, self.place = keys[self.order], None
+        self.values = lambda: self._followers(pairs, triples)
+
+    def _followers(self, pairs: np.ndarray, triples: np.ndarray) -> np.ndarray:
+        word, last = self.ids[self.start[pairs]], self.ids[self.start[pairs] + 1]
+        after_words = (self.kept[pairs] - DISCOUNT) / self.totals[word], self.single[last]
+        # The last two words of a triple recur whenever it does.
+        start = self.start[triples]
+        pair, below, middle = self.pair_at[start], self.pair_at[start + 1], self.ids[start + 1]
+        after_pairs = ((self.kept[triples] - DISCOUNT) / self.kept[pair],
+                       (self.kept[below] - DISCOUNT) / self.totals[middle])
+        return rounded(np.stack([np.concatenate([
+            np.bincount(word, w, len(self.hashes))[self.word_histories],
+            np.bincount(pair, p, len(self.kept))[self.pair_histories]])[self.order]
+            for w, p in zip(after_words, after_pairs)], axis=1))
+
+    def _read_weights(self, found: np.ndarray) -> None:
+        weights = np.empty(len(found))
+        weights[self.order] = found
+        self.after_word, self.after_pair = np.zeros(len(self.hashes)), np.zeros(len(self.kept))
+        self.after_word[self.word_histories] = weights[:len(self.word_histories)]
+        self.after_pair[self.pair_histories] = weights[len(self.word_histories):]
 
     def extra(self) -> np.ndarray:
         """What the histories add to the unigram score of each word: what ``BackoffAutomaton``
@@ -273,56 +317,64 @@ def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps >> np.uint64(2)), (steps & np.uint64(3)).astype(np.int32)
 
 
-def ask_parts(chunks: DataFrame, step: int, tokens: int, vocabulary: int, part_words: int) -> DataFrame:
+def ask_parts(chunks: DataFrame, question: str, tokens: int, vocabulary: int, part_words: int) -> DataFrame:
     """Add up what all chunks have for each key and answer every chunk, in the order of its keys.
+    ``n_keys`` adds up to the number of distinct keys that training documents have.
 
-    Most sequences do not recur.  So the first step sends short hashes, which may
-    be shared, and only tells which sequences may recur; the next one counts these exactly."""
-    parts = tokens // part_words + 1
-    kind = np.int32 if step == 1 else float
+    Most pairs do not recur.  So the first question about them sends short hashes, which may
+    be shared, and only tells which pairs may recur; the next one counts these exactly."""
+    parts, short = tokens // part_words + 1, question == "recurring"
+    kind = np.float64 if question == "weights" else np.int32
 
     def ask(batches):
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                keys, values = ChunkSequences(row, tokens, vocabulary).question(step)
+                chunk = ChunkSequences(row, tokens, vocabulary)
+                keys, values = chunk.keys, chunk.values().astype(kind)
                 part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
                 starts = np.flatnonzero(np.diff(part, prepend=-1))
                 cuts = list(zip(starts, [*starts[1:], len(keys)]))
-                if step == 0:
-                    sent = [pack_counts(keys[a:b], values[a:b]) for a, b in cuts], [b""] * len(cuts)
+                if short:
+                    sent = [packed(np.frombuffer(pack_counts(keys[a:b], values[a:b]), np.uint8)) for a, b in cuts], None
                 else:
-                    sent = [keys[a:b].tobytes() for a, b in cuts], [values[a:b].astype(kind).tobytes() for a, b in cuts]
+                    sent = ([packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in cuts],
+                            [packed(values[a:b]) for a, b in cuts])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part[starts]), pa.array([row["chunk"]] * len(cuts), pa.int64()),
-                     *(pa.array(x, pa.binary()) for x in sent)], names=["part", "chunk", "keys", "values"])
+                     *(pa.array(x or [b""] * len(cuts), pa.binary()) for x in sent)],
+                    names=["part", "chunk", "keys", "values"])
 
     def answer(rows):
         rows = rows.sort_by("chunk")
-        if step == 0:
-            sent = [unpack_counts(k) for k in rows["keys"].to_pylist()]
+        if short:
+            sent = [unpack_counts(unpacked(k, np.uint8).tobytes()) for k in rows["keys"].to_pylist()]
         else:
-            sent = [(np.frombuffer(k, np.uint64), np.frombuffer(v, kind)) for k, v in zip(
+            sent = [(np.cumsum(unpacked(k, np.uint64)), unpacked(v, kind)) for k, v in zip(
                 rows["keys"].to_pylist(), rows["values"].to_pylist())]
         ends = np.cumsum([len(k) for k, _ in sent])
         keys, values = (np.concatenate(x) for x in zip(*sent))
         _, first, place = distinct(keys)
         sums = [np.bincount(place, v) for v in values.reshape(len(keys), -1).T]
-        if step == 0:
+        if short:
             out = (sums[0] >= LEAST_COUNT)[place]
-        elif step == 1:
-            # Twice the total, and one more for the chunk that speaks for the sequence from now on.
-            out = 2 * np.where(sums[0] >= LEAST_COUNT, sums[0], 0).astype(np.int64)[place]
-            out[first] += 1
+        elif question == "weights":
+            left = [np.maximum(1 - s, 1e-9) for s in sums]
+            out = rounded(np.where(sums[0] > 0, left[0] / left[1], 0.0))[place]
         else:
-            out = np.where(sums[0] > 0, np.maximum(1 - sums[0], 1e-9) / np.maximum(1 - sums[1], 1e-9), 0.0)[place]
-        found = np.split(out, ends[:-1])
-        return pa.table({"chunk": rows["chunk"], "step": pa.array([step] * len(ends), pa.int32()), "part": rows["part"],
-                         "n": pa.array(map(len, found), pa.int32()),
-                         "answer": pa.array([(np.packbits(x) if step == 0 else x).tobytes() for x in found], pa.binary())})
+            # Twice the total, and one more for the chunk that speaks for the key from now on.
+            least = 1 if question == "words" else LEAST_COUNT
+            out = 2 * np.where(sums[0] >= least, sums[0], 0).astype(np.int64)[place]
+            out[first] += 1
+        n_keys = [int((sums[0] > 0).sum())] + [0] * (len(ends) - 1)
+        return pa.table({"chunk": rows["chunk"], "part": rows["part"], "n_keys": pa.array(n_keys, pa.int64()), "answer":
+                         pa.array([packed(x.astype(QUESTIONS[question])) for x in np.split(out, ends[:-1])], pa.binary())})
 
-    return staged(chunks.mapInArrow(ask, "part bigint, chunk bigint, keys binary, values binary").groupBy(
-        "part").applyInArrow(answer, "chunk bigint, step int, part bigint, n int, answer binary"), "language_model")
+    answers = chunks.mapInArrow(ask, "part bigint, chunk bigint, keys binary, values binary").groupBy(
+        "part").applyInArrow(answer, "chunk bigint, part bigint, n_keys bigint, answer binary")
+    return staged_by(answers.groupBy("chunk").agg(
+        F.sum("n_keys").alias("n_keys"), F.array_sort(F.collect_list(F.struct("part", "answer"))).alias(question)),
+        "chunk", "language_model")
 
 
 def score_documents(docs: DataFrame, held_out: Callable[[int | None], bool] = held_out_seventh,
@@ -334,38 +386,14 @@ def score_documents(docs: DataFrame, held_out: Callable[[int | None], bool] = he
     model), both as log10 probabilities.  Letters A-Z count as lower case; a
     null text is an empty one.
     """
-    chunks = staged(number_words(docs, held_out, chunk_words), "language_model")
-    words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select(
-        "chunk", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    totals = staged(words.filter("n > 0").groupBy("word").agg(F.sum("n").alias("total")), "word_counts")
-    tokens, vocabulary = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-    known = words.select("chunk", "place", "word").join(totals, "word").groupBy("chunk").agg(
-        F.collect_list(F.struct("place", "total")).alias("known"))
-
-    def add_totals(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                names, known = row["words"][0].as_py(), row["known"].flatten()
-                hashes = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
-                found = np.zeros(len(names), np.int64)
-                if len(known):
-                    found[known.field("place").to_numpy()] = known.field("total").to_numpy()
-                yield pa.RecordBatch.from_arrays(
-                    [*(row[c] for c in ("chunk", "doc_ids", "learned", "sizes", "ids")),
-                     pa.array([hashes.tobytes()], pa.binary()), pa.array([found.tobytes()], pa.binary())],
-                    names=["chunk", "doc_ids", "learned", "sizes", "ids", "hashes", "totals"])
-
-    counted = staged(chunks.drop("counts").join(known, "chunk", "left").mapInArrow(
-        add_totals, "chunk bigint, doc_ids array<bigint>, learned array<boolean>, sizes array<int>, ids binary, "
-                    "hashes binary, totals binary"), "language_model")
-    asking = counted.withColumn("answers", F.expr("CAST(NULL AS array<struct<step:int,part:bigint,n:int,answer:binary>>)"))
-    answers = None
-    for step in range(4):
-        more = ask_parts(asking, step, tokens, vocabulary, part_words)
-        answers = more if answers is None else answers.union(more)
-        asking = counted.join(answers.groupBy("chunk").agg(
-            F.array_sort(F.collect_list(F.struct("step", "part", "n", "answer"))).alias("answers")), "chunk", "left")
+    chunks = staged_by(number_words(docs, held_out, chunk_words), "chunk", "language_model")
+    tokens = chunks.agg(F.coalesce(F.sum("taught"), F.lit(0))).first()[0]
+    vocabulary = 0
+    for question in QUESTIONS:
+        answers = ask_parts(chunks, question, tokens, vocabulary, part_words)
+        if question == "words":
+            vocabulary = answers.agg(F.coalesce(F.sum("n_keys"), F.lit(0))).first()[0]
+        chunks = chunks.join(answers.drop("n_keys"), "chunk", "left")
 
     def run(batches):
         for batch in batches:
@@ -382,4 +410,4 @@ def score_documents(docs: DataFrame, held_out: Callable[[int | None], bool] = he
                      pa.array(np.full(len(sizes), tokens, np.int64)), pa.array(base), pa.array(base + extra)],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return asking.mapInArrow(run, SCORE_DDL)
+    return chunks.mapInArrow(run, SCORE_DDL)

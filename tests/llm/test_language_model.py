@@ -86,3 +86,10 @@ def test_screening_takes_few_bytes_and_misses_no_key():
     short, least = lm.unpack_counts(packed)
     assert (short == keys >> np.uint64(24)).all() and (least == np.minimum(counts, lm.LEAST_COUNT)).all()
     assert len(zlib.compress(packed)) < 12 * len(keys) / 3
+
+
+def test_texts_are_not_exchanged_again_for_each_question(spark):
+    """Answers meet their chunk in its bucket: no exchange is left in the plan of the scores."""
+    docs = spark.createDataFrame([(i, f"one two three {i % 9}") for i in range(60)], "doc_id bigint, text string")
+    plan = lm.score_documents(docs, chunk_words=50)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Exchange hashpartitioning" not in plan

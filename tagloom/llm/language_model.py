@@ -367,8 +367,9 @@ def ask_parts(chunks: DataFrame, question: str, tokens: int, vocabulary: int, pa
             out = 2 * np.where(sums[0] >= least, sums[0], 0).astype(np.int64)[place]
             out[first] += 1
         n_keys = [int((sums[0] > 0).sum())] + [0] * (len(ends) - 1)
-        return pa.table({"chunk": rows["chunk"], "part": rows["part"], "n_keys": pa.array(n_keys, pa.int64()), "answer":
-                         pa.array([packed(x.astype(QUESTIONS[question])) for x in np.split(out, ends[:-1])], pa.binary())})
+        found = [packed(x) for x in np.split(out.astype(QUESTIONS[question]), ends[:-1])]
+        return pa.table({"chunk": rows["chunk"], "part": rows["part"], "n_keys": pa.array(n_keys, pa.int64()),
+                         "answer": pa.array(found, pa.binary())})
 
     answers = chunks.mapInArrow(ask, "part bigint, chunk bigint, keys binary, values binary").groupBy(
         "part").applyInArrow(answer, "chunk bigint, part bigint, n_keys bigint, answer binary")

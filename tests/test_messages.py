@@ -126,3 +126,17 @@ def test_decoded_chunks_are_read_in_parts(spark):
         assert df.count() == 1
         # A cached part is read whole by one task, a file is not.
         assert "InMemoryTableScan" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_values_are_derived_once_per_key(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def shout(name):
+        calls.add(1)
+        return "none" if name is None else name.upper()
+
+    rows = spark.createDataFrame([(i, [None, "a", "b"][i % 3]) for i in range(300)], "id int, name string")
+    got = M.derive_once(rows, ("name",), loud=shout("name"), twice=F.concat("loud", "loud")).collect()
+    assert len(got) == 300 and {(r.name, r.twice) for r in got} == {(None, "nonenone"), ("a", "AA"), ("b", "BB")}
+    assert calls.value <= 6
